@@ -87,6 +87,11 @@ def station_versions(stations_raw: DataFrame, settings: FeedSettings = DEFAULT)
     """Every distinct station version: parsed, reprojected once per version,
     with ``valid_from`` / ``valid_to``.  Columns are prefixed ``station_``."""
     keyed = key_station_lines(decode_envelope(distinct_records(stations_raw)), settings.frame_chars)
+    return versions_from_lines(keyed, settings)
+
+
+def versions_from_lines(keyed: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
+    """``station_versions`` from keyed station lines."""
     attrs = locate_stations(parse_station_attributes_op(keyed), settings.utm_zone)
     versions = version_intervals(attrs, "key")
     renamed = versions.select(
@@ -110,12 +115,20 @@ def check_readings(readings: DataFrame, settings: FeedSettings = DEFAULT) -> Dat
     return readings.withColumn("reject_reason", reason)
 
 
-def checked_readings(lines_raw: DataFrame, stations_raw: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
+def checked_readings(
+    lines_raw: DataFrame,
+    stations_raw: DataFrame | None,
+    settings: FeedSettings = DEFAULT,
+    versions: DataFrame | None = None,
+) -> DataFrame:
     """Every distinct measurement record with its station version, point
-    columns and ``reject_reason``."""
+    columns and ``reject_reason``.  ``versions`` (from ``station_versions``)
+    replaces ``stations_raw`` when given."""
+    if versions is None:
+        versions = station_versions(stations_raw, settings)
     joined = join_asof(
         parsed_lines(lines_raw, settings),
-        station_versions(stations_raw, settings),
+        versions,
         "key",
         "station_key",
         "ingest_ts",

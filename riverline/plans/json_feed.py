@@ -97,7 +97,11 @@ def station_records(stations_raw: DataFrame) -> DataFrame:
 def station_versions(stations_raw: DataFrame) -> DataFrame:
     """Station versions with typed fields, ``deleted`` and validity interval.
     Columns other than the fields are prefixed ``station_``."""
-    recs = station_records(stations_raw)
+    return versions_from_records(station_records(stations_raw))
+
+
+def versions_from_records(recs: DataFrame) -> DataFrame:
+    """``station_versions`` from ``station_records`` rows."""
     typed = recs.withColumn("__v", jsonf.parse(F.col("record"))).select(
         "station_id",
         "ingest_ts",
@@ -131,13 +135,21 @@ def check_elements(joined: DataFrame, settings: FeedSettings = DEFAULT) -> DataF
     return joined.withColumn("reject_reason", reason)
 
 
-def checked_elements(batches_raw: DataFrame, stations_raw: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
+def checked_elements(
+    batches_raw: DataFrame,
+    stations_raw: DataFrame | None,
+    settings: FeedSettings = DEFAULT,
+    versions: DataFrame | None = None,
+) -> DataFrame:
     """Every element of every distinct batch, with its station record and
-    ``reject_reason``, plus one row per batch rejected whole (``pos`` null)."""
+    ``reject_reason``, plus one row per batch rejected whole (``pos`` null).
+    ``versions`` (from ``station_versions``) replaces ``stations_raw`` when given."""
+    if versions is None:
+        versions = station_versions(stations_raw)
     records = batch_records(batches_raw)
     joined = join_asof(
         elements(records, settings),
-        station_versions(stations_raw),
+        versions,
         "station_id",
         "station_key",
         "ingest_ts",

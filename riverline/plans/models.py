@@ -50,28 +50,30 @@ def _sums(examples: DataFrame) -> DataFrame:
     return examples.groupBy(*GROUP).agg(*aggs)
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve each station's 3x3 normal equations (tiny ridge for stability)."""
-    out = []
-    for _, r in pdf.iterrows():
-        m = np.zeros((3, 3))
-        t = np.zeros(3)
-        for i, a in enumerate(_TERMS):
-            for j, b in enumerate(_TERMS):
-                key = f"s_{a}_{b}" if i <= j else f"s_{b}_{a}"
-                m[i, j] = r[key]
-            t[i] = r[f"t_{a}"]
-        coef = np.linalg.solve(m + 1e-9 * np.eye(3) * max(1.0, np.trace(m)), t)
-        out.append((r["feed"], r["station"], int(r["n"]), float(coef[0]), float(coef[1]), float(coef[2])))
-    return pd.DataFrame(out, columns=["feed", "station", "n_train", "b0", "b1", "b2"])
-
-
 MODEL_SCHEMA = "feed STRING, station STRING, n_train BIGINT, b0 DOUBLE, b1 DOUBLE, b2 DOUBLE"
 
 
 def fit_forecast(examples: DataFrame) -> DataFrame:
-    """Per-station coefficients ``y ~ b0 + b1*x1 + b2*x2``."""
-    return _sums(examples).groupBy(*GROUP).applyInPandas(_solve, MODEL_SCHEMA)
+    """Per-station coefficients ``y ~ b0 + b1*x1 + b2*x2``.
+
+    The normal equations of each station (one row of sums) are solved with
+    numpy in a grouped pandas function; a tiny ridge keeps them solvable."""
+    terms = list(_TERMS)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, r in pdf.iterrows():
+            m = np.zeros((3, 3))
+            t = np.zeros(3)
+            for i, a in enumerate(terms):
+                for j, b in enumerate(terms):
+                    m[i, j] = r[f"s_{a}_{b}" if i <= j else f"s_{b}_{a}"]
+                t[i] = r[f"t_{a}"]
+            coef = np.linalg.solve(m + 1e-9 * max(1.0, np.trace(m)) * np.eye(3), t)
+            out.append((r["feed"], r["station"], int(r["n"]), float(coef[0]), float(coef[1]), float(coef[2])))
+        return pd.DataFrame(out, columns=["feed", "station", "n_train", "b0", "b1", "b2"])
+
+    return _sums(examples).groupBy(*GROUP).applyInPandas(solve, MODEL_SCHEMA)
 
 
 def level_forecast_model(spark: SparkSession, root: str, train_share: float = 0.8) -> DataFrame:
@@ -132,18 +134,17 @@ def station_level_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     feats = VectorAssembler(inputCols=[f"h{h:02d}" for h in range(24)], outputCol="features").transform(profiles)
     km = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=200, tol=1e-9, featuresCol="features")
     model = km.fit(feats)
-    centres = model.clusterCenters()
-    out = model.transform(feats)
-
-    def dist(v, c):
-        return float(np.sqrt(((v.toArray() - centres[c]) ** 2).sum()))
+    from pyspark.ml.functions import vector_to_array
 
-    from pyspark.sql.types import DoubleType
-
-    d = F.udf(dist, DoubleType())
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+    out = model.transform(feats).withColumn("__v", vector_to_array("features"))
+    centre = F.element_at(centres, F.col("prediction") + 1)
+    sq = F.aggregate(
+        F.zip_with(F.col("__v"), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
+    )
     return out.select(
         *GROUP,
         F.col("prediction").cast("int").alias("cluster"),
-        d(F.col("features"), F.col("prediction")).alias("distance"),
+        F.sqrt(sq).alias("distance"),
         F.lit(model.summary.numIter).cast("int").alias("n_iterations"),
     )
