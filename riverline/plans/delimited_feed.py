@@ -63,21 +63,31 @@ REASONS = [
 def parsed_lines(lines_raw: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
     """Every distinct measurement record, parsed: ``partition, offset,
     envelope_ok, key, name, n_fields, record_time, measurement, ingest_ts``.
-    ``key`` and the parsed fields are null when the envelope is bad."""
+    ``key`` and the parsed fields are null when the envelope is bad.
+
+    Built as successive projections so that each line is decoded, cut and
+    split once (expressions inside conditional branches are not shared)."""
     rec = decode_envelope(lines_raw)
     ok = envelope_ok(F.col("value"), settings.frame_chars)
-    line = measurement_line(F.col("value"), settings.frame_chars)
-    fields = split_fields(line)
-    parsed = rec.select(
+    cut = rec.select(
+        "topic", "partition", "offset", "ingest_ts",
+        ok.alias("envelope_ok"),
+        F.when(ok, measurement_line(F.col("value"), settings.frame_chars)).alias("__line"),
+    )
+    split = cut.select(
+        "*", line_key(F.col("__line")).alias("key"), split_fields(F.col("__line")).alias("__fields")
+    ).drop("__line")
+    fields = F.col("__fields")
+    parsed = split.select(
         "topic",
         "partition",
         "offset",
-        ok.alias("envelope_ok"),
-        F.when(ok, line_key(line)).alias("key"),
-        F.when(ok, field(fields, 0)).alias("name"),
-        F.when(ok, F.size(fields)).alias("n_fields"),
-        F.when(ok, parse_local_seconds(field(fields, 1))).alias("record_time"),
-        F.when(ok, parse_decimal(field(fields, 3), "double")).alias("measurement"),
+        "envelope_ok",
+        "key",
+        field(fields, 0).alias("name"),
+        F.size(fields).alias("n_fields"),
+        parse_local_seconds(field(fields, 1)).alias("record_time"),
+        parse_decimal(field(fields, 3), "double").alias("measurement"),
         "ingest_ts",
     )
     return distinct_records(parsed).drop("topic")
@@ -423,3 +433,4 @@ def sink_typed_points(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "gauge-typed-points")
     write_keyed(encode_json(delimited_feed_points(spark, root)), path)
     return decode_json(read_keyed(spark, path, ["key", "value"]), POINT_SCHEMA).select(*POINT_COLUMNS)
+

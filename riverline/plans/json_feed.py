@@ -367,3 +367,20 @@ def json_batch_quality(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("reject_reason").isNull(), 1).otherwise(0)).cast("bigint").alias("n_valid"),
         *counts,
     )
+
+
+# Reference SQL (DuckDB) for ``changelog_latest_level_stations``: the last
+# record per station id in arrival order; a null record deletes the id.
+LATEST_STATION_RECORDS_SQL = """
+WITH rec AS (
+    SELECT DISTINCT topic, partition, "offset", decode(key) AS station_id,
+           decode(value) AS record, timestamp
+    FROM level_stations
+    WHERE key IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY station_id ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+    FROM rec
+)
+SELECT station_id, record, timestamp AS updated_ts FROM ranked WHERE rn = 1 AND record IS NOT NULL
+"""

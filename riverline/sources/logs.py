@@ -61,9 +61,12 @@ def read_topic(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: exact repeats of ``(topic, partition, offset)`` count once.
 
-    Uses a hash aggregate with map-side combine; the key is spread evenly, so
-    the shuffle has no hot partition."""
-    return df.dropDuplicates(RECORD_ID)
+    Rows equal in those columns are equal in every column (repeats are
+    copies), so removing full-row duplicates is the same thing; it runs as a
+    hash aggregate with map-side combine on evenly spread keys, where keying
+    on the three columns alone would need a sort-based aggregate to carry the
+    text columns.  ``df`` must still hold the three columns."""
+    return df.distinct()
 
 
 def decode_envelope(df: DataFrame) -> DataFrame:
