@@ -37,7 +37,7 @@ def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     lat = reports._latency(spark, root)
     return approx_quantiles(
         lat, ["feed"], "latency_s", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}, 0.001
-    ).withColumnRenamed("n", "n")
+    )
 
 
 def approx_station_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
