@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverline.llm.text_arrays import ALNUM, Words, add_columns
+from riverline.llm.text_arrays import ALNUM, Words, add_columns, saved
 
 MATCH = T.StructType(
     [T.StructField("doc_word", T.LongType()), T.StructField("words", T.LongType()), T.StructField("item_id", T.StringType()), T.StructField("item_word", T.LongType())]
@@ -127,7 +127,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: i
         if out is None:
             out = scan(docs, list(dict.fromkeys([*keep, "text"])), shared)
         else:
-            before = out.drop("n_words").withColumnRenamed("matches", earlier).checkpoint()
+            before = saved(out.drop("n_words").withColumnRenamed("matches", earlier))
             out = scan(before, before.columns, shared).withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
     if out is None:
         out = scan(docs, list(dict.fromkeys([*keep, "text"])), context.broadcast(Windows([], [], size)))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverline.llm import decontamination, language, mixing, secret_scan, token_counts
+from riverline.llm import decontamination, language, language_model, mixing, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
 
@@ -56,3 +56,18 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = token_counts.count_tokens(read(spark, root, "documents"), vocabulary, ["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under a model of four fifths of them."""
+    docs = read(spark, root, "documents")
+    return language_model.score(docs, fold(docs["doc_id"]) != 1).withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from labels of four fifths of them."""
+    docs = read(spark, root, "documents")
+    use = fold(docs["doc_id"]) != 0
+    net = toxicity.train(docs, read(spark, root, "labels"), use, language.train(docs, use))
+    scored = toxicity.score(docs, net, ["doc_id"])
+    return scored.select("doc_id", (fold(scored["doc_id"]) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from riverline.session import checkpoint_dir
+
 BLOCK_BYTES = 4 << 20
 
 _byte = np.arange(256)
@@ -147,3 +149,9 @@ def about(rows: DataFrame, key: str, bound: int) -> DataFrame:
     if n <= bound:
         return rows
     return rows.where(F.pmod(F.xxhash64(rows[key], F.lit("sample")), F.lit(1 << 30)) < int(bound / n * (1 << 30)))
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and read from the shared checkpoint folder from here on."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
