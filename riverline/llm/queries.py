@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverline.llm import decontamination, language, language_model, mixing, secret_scan, token_counts, toxicity
+from riverline.llm import decontamination, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
 
@@ -71,3 +71,27 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     net = toxicity.train(docs, read(spark, root, "labels"), use, language.train(docs, use))
     scored = toxicity.score(docs, net, ["doc_id"])
     return scored.select("doc_id", (fold(scored["doc_id"]) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The license phrases and notices of every document."""
+    found = licenses.scan(read(spark, root, "documents"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    every = F.concat("phrase_labels", F.transform("spans", lambda s: s["label"]))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        listed(F.col("phrase_labels")).alias("base_labels"), listed(every).alias("labels"), "score",
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document, and whether fixed limits and the learned rules keep it."""
+    docs = read(spark, root, "documents")
+    rules = quality_rules.train(docs, read(spark, root, "labels"))
+    found = quality_rules.statistics(docs, ["doc_id"])
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select(*columns, failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
