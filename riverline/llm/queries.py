@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverline.llm import decontamination, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
+from riverline.llm import decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
 
@@ -95,3 +95,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select(*columns, failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document: 90 % of three-word runs in common, directly or by way of others."""
+    return jaccard_join.near_copies(read(spark, root, "documents"))
