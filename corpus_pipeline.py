@@ -15,14 +15,14 @@ from riverline.session import materialize
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Whole rows as one column beside the text, so that no name can clash."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"])
+    """Whole rows as one column, so that no name can clash."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a known language; those without text or letters go."""
     model = language.train(docs, fold(docs["doc_id"]) != 0)
-    return language.identify(_packed(docs), model, ["row"]).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return language.identify(_packed(docs), model, ["row"], text="row.text").where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,13 +32,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with less than a twentieth of their words in passages of the benchmark."""
-    found = decontamination.find_matches(_packed(docs), spark.read.parquet(f"{root}/benchmark.parquet"), ["row"])
+    found = decontamination.find_matches(_packed(docs).withColumn("text", F.col("row.text")), spark.read.parquet(f"{root}/benchmark.parquet"), ["row"])
     return decontamination.contamination(found).where("not contaminated").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with every secret in their texts replaced."""
-    found = secret_scan.scan(_packed(docs), secret_scan.train(docs), ["row"])
+    found = secret_scan.scan(_packed(docs), secret_scan.train(docs), ["row"], text="row.text")
     text = F.coalesce("redacted", "row.text")
     changed = {"text": text, "n_chars": F.when(F.col("redacted").isNull(), F.col("row.n_chars")).otherwise(F.length("redacted"))} if "n_chars" in docs.columns else {"text": text}
     return found.select(*[changed.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

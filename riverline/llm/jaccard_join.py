@@ -8,7 +8,7 @@ Segments are counted so by size band, whichever costs less.
 Sets that share a segment form a bucket.  Instead of all its pairs, each member
 is compared with one pivot.  Two members that are not both linked to the pivot
 can only be linked if their differences from the pivot overlap, so these small
-differences are joined on their rarest elements.  No bucket is ever held by one task."""
+differences are joined on a few of their elements.  No bucket is ever held by one task."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from riverline.llm.components import components
 from riverline.llm.text_arrays import Words, add_columns, chained, mix, saved
 
 BAND = 1.5
-RISK, CHECK = 0.8, 20.0  # chance that a look-alike keeps an element, and the cost of comparing it
+RISK, CHECK = 0.8, 10.0  # chance that a look-alike keeps an element, and the cost of comparing it
 BROADCAST_ROWS = 100_000  # ids of 8 bytes: under a megabyte
 
 
@@ -62,8 +62,12 @@ class Bands:
         self.edges = np.array(edges)
         self.exact, self.loose = np.array([self.allocate(high - 1) for high in edges[1:]]).T
 
+    def differ(self, both: int | np.ndarray) -> int | np.ndarray:
+        """How many elements two linked sets may have alone, by the sum of their sizes."""
+        return both * (self.whole - self.least) // (self.whole + self.least)
+
     def allocate(self, high: int) -> tuple[int, int]:
-        differ = 2 * high * (self.whole - self.least) // (self.whole + self.least)
+        differ = int(self.differ(2 * high))
         loose = np.arange((differ + 1) // 2 + 1)
         exact = differ + 1 - 2 * loose
         inside = high / (exact + loose)
@@ -80,6 +84,9 @@ class Bands:
         for rows, bands in ((np.flatnonzero(size > 0), band), (np.flatnonzero(over), band + 1)):
             b = bands[rows]
             exact, segments = self.exact[b], self.exact[b] + self.loose[b]
+            # Smaller sets differ from their partners in fewer elements than the band allows for: the first segments do.
+            enough = self.differ(size[rows] + size[rows] * self.whole // self.least) + 1
+            signed = np.where(enough <= exact, enough, exact + (enough - exact + 1) // 2)
             slot = np.concatenate([[0], np.cumsum(segments)])
             of = np.repeat(np.arange(len(rows)), size[rows])
             element = value[np.arange(len(of)) - (np.cumsum(size[rows]) - size[rows])[of] + first[rows][of]]
@@ -89,10 +96,11 @@ class Bands:
             np.add.at(total, slot[of] + segment, spread)
             row = np.repeat(np.arange(len(rows)), segments)
             name = mix(((b[row] + 1).astype(np.uint64) << np.uint64(32)) + (np.arange(len(row)) - slot[row]).astype(np.uint64))
-            loose = segment >= exact[of]
+            loose = (segment >= exact[of]) & (segment < signed[of])
             less = slot[of[loose]] + segment[loose]
-            texts += [rows[row], rows[of[loose]]]
-            keys += [mix(total + name), mix(total[less] - spread[loose] + name[less])]
+            used = np.arange(len(row)) - slot[row] < signed[row]
+            texts += [rows[row[used]], rows[of[loose]]]
+            keys += [mix(total + name)[used], mix(total[less] - spread[loose] + name[less])]
         return np.concatenate(texts), np.concatenate(keys)
 
 
@@ -101,44 +109,49 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands, differences: bool) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``, the size of ``a`` and, if asked for, the elements in only one of the two."""
+    """``pairs`` (``a``, ``b``) with ``linked``, the ``size`` of ``a``, the number ``n`` of
+    elements in only one of the two and, if asked for, the first of these: ``apart``.
+
+    Those of ``a`` alone come first, as other members of ``b``'s bucket seldom
+    have them.  Linked sets differ by a bounded number of elements, so if their
+    differences from ``b`` overlap as they must, they do within that number plus
+    one in any common order: no more are returned."""
     kind = pairs.schema["a"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, size, apart = [], [], []
+            linked, size, n, apart = [], [], [], []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
                 only = np.setxor1d(x, y, assume_unique=True)
                 union = (len(x) + len(y) + len(only)) // 2
                 linked.append(bands.whole * (union - len(only)) >= bands.least * union)
                 size.append(len(x))
-                apart.append(only if differences else only[:0])
+                n.append(len(only))
+                if differences:
+                    only = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
+                apart.append(only[: bands.differ(len(x) + len(x) * bands.whole // bands.least) + 1 if differences else 0])
             cuts = np.concatenate([[0], np.cumsum([len(d) for d in apart])])
             flat = np.concatenate(apart) if apart else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(size, pa.int64()), _packed(flat, cuts)], ["a", "b", "linked", "size", "apart"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(size, pa.int64()), pa.array(n, pa.int64()), _packed(flat, cuts)], ["a", "b", "linked", "size", "n", "apart"])
 
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_elements")) for c in ("a", "b"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_elements", "b_elements")
-    schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("linked", T.BooleanType()), T.StructField("size", T.LongType()), T.StructField("apart", T.ArrayType(T.LongType()))])
+    rest = [("linked", T.BooleanType()), ("size", T.LongType()), ("n", T.LongType()), ("apart", T.ArrayType(T.LongType()))]
+    schema = T.StructType([T.StructField(name, of) for name, of in [("a", kind), ("b", kind), *rest]])
     return joined.mapInArrow(run, schema)
 
 
 def _beside_pivot(stars: DataFrame, bands: Bands) -> DataFrame:
     """Pairs of members of one pivot that may be linked though not both are linked to it."""
     members = stars.groupBy("b").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("strange")).where("n > 1 and strange > 0").select("b")
-    rows = stars.join(members, "b").select("b", "a", "linked", "size", F.size("apart").alias("n"), F.explode("apart").alias("element"))
-    common = rows.groupBy("b", "element").agg(F.count("*").alias("held")).where("held > 1")
-    shared = rows.join(common, ["b", "element"])
-    # Linked sets differ by `most` elements at most, so their differences from the pivot meet within the first most + 1.
-    most = F.floor(F.col("size") * (1 + bands.whole / bands.least) * (bands.whole - bands.least) / (bands.whole + bands.least) + 1e-6)
-    own = Window.partitionBy("b", "a")
-    rank = F.row_number().over(own.orderBy("held", "element"))
-    rare = F.col("n") - F.count("*").over(own)
-    prefix = saved(shared.withColumn("place", rank + rare).where(F.col("place") <= most + 1).select("b", "element", "a", "linked"))
-    other = prefix.select("b", "element", F.col("a").alias("c"), F.col("linked").alias("c_linked"))
-    pairs = prefix.join(other, ["b", "element"]).where("a < c and not (linked and c_linked)")
-    return pairs.select("a", F.col("c").alias("b")).distinct()
+    rows = stars.join(members, "b").select("b", "a", "linked", "size", "n", F.posexplode("apart").alias("place", "element"))
+    other = rows.select("b", "element", *[F.col(c).alias(f"c_{c}") for c in ("a", "linked", "size", "n", "place")])
+    # The overlap that two linked sets must have leaves few places for its first element.
+    most = F.floor((F.col("size") + F.col("c_size")) * (bands.whole - bands.least) / (bands.whole + bands.least) + 1e-6)
+    early = (2 * F.col("place") <= F.col("n") - F.col("c_n") + most) & (2 * F.col("c_place") <= F.col("c_n") - F.col("n") + most)
+    pairs = rows.join(other, ["b", "element"]).where(F.expr("a < c_a and not (linked and c_linked)") & early)
+    return pairs.select("a", F.col("c_a").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 100) -> DataFrame:
@@ -164,9 +177,9 @@ def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 10
     fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
     signed = saved(add_columns(docs, ["doc_id"], [*fields, T.StructField("keys", lists)], sign))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = saved(usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "keys")).alias("one")).select("set_a", "set_b", "one.*"))
-
-    keys = classes.select("doc_id", F.explode("keys").alias("key"))
+    classes = saved(usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
+    copies = usable.join(classes, ["set_a", "set_b"]).where("doc_id != first_id").select("doc_id").distinct()
+    keys = _by_id(usable.select("doc_id", "keys"), copies, "left_anti").select("doc_id", F.explode("keys").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = saved(keys.join(crowded, "key"))
     # The pivot is the member that shares most with others: the original rather than an edited copy.
@@ -174,9 +187,7 @@ def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 10
     pivots = buckets.join(popular, "doc_id").groupBy("key").agg(F.max(F.struct("popular", "doc_id")).alias("top")).select("key", F.col("top.doc_id").alias("b"))
     stars = saved(buckets.join(pivots, "key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct())
 
-    ids = saved(stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct())
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    taking = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    taking = _by_id(docs.select("doc_id", "text"), stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct(), "left_semi")
 
     def elements(texts: pa.Array) -> list:
         value, first = shingle_sets(texts, size)
@@ -187,7 +198,7 @@ def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 10
     more = _compare(_beside_pivot(compared, bands), sets, bands, differences=False)
     found = components(compared.where("linked").select("a", "b").union(more.where("linked").select("a", "b")))
 
-    named = classes.select("set_a", "set_b", F.col("doc_id").alias("first_id")).join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
+    named = classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
     out = signed.drop("keys").join(named, ["set_a", "set_b"], "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id")).alias("component_id"))

@@ -131,7 +131,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: int) -> np.ndarray
     return labels
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str], penalty: float = 12.0) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: list[str], penalty: float = 12.0, text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row with ``lang_pred``, ``score`` and ``spans``.
 
     ``spans`` lists start, end (characters, end exclusive) and language of each
@@ -174,5 +174,5 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], penalty: fl
         T.StructField("score", T.DoubleType()),
         T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("lang", T.StringType())]))),
     ]
-    return add_columns(docs, keep, fields, compute)
+    return add_columns(docs, keep, fields, compute, text)
 

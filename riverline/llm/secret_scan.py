@@ -236,7 +236,7 @@ def find(texts: Words, model: ChainModel) -> np.ndarray:
     return both[np.lexsort((both[:, 1], both[:, 0]))]
 
 
-def scan(docs: DataFrame, model: ChainModel, keep: list[str]) -> DataFrame:
+def scan(docs: DataFrame, model: ChainModel, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` with ``secrets``: kind, start and end (characters,
     end exclusive) of each, by start, and ``redacted``: the text with every
     secret replaced by ``[secret]``, null where it has none.  A null text is empty."""
@@ -262,4 +262,4 @@ def scan(docs: DataFrame, model: ChainModel, keep: list[str]) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(cuts), found, type=arrow), pa.array(clean, pa.string())]
 
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    return add_columns(docs, keep, [T.StructField("secrets", T.ArrayType(span)), T.StructField("redacted", T.StringType())], compute)
+    return add_columns(docs, keep, [T.StructField("secrets", T.ArrayType(span)), T.StructField("redacted", T.StringType())], compute, text)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from riverline.session import checkpoint_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _byte = np.arange(256)
 LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
@@ -125,16 +125,22 @@ def add_columns(
     docs: DataFrame, keep: list[str], fields: list[StructField], compute: Callable[[pa.Array], list], text: str = "text"
 ) -> DataFrame:
     """The columns ``keep`` of every row, then those that ``compute`` makes of
-    the texts of a block.  One pass, no shuffle; other columns are not read."""
+    the texts of a block.  One pass, no shuffle; other columns are not read.
+    ``text`` may be a field of a kept struct, as in ``row.text``."""
     schema = StructType([docs.schema[c] for c in keep] + fields)
+    struct, _, name = text.partition(".")
+    inside = keep.index(struct) if name else None
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if inside is not None:
+                batch = batch.append_column("_text", pc.struct_field(batch.column(inside), name))
             for part in blocks(batch, len(keep)):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(len(keep)))]
                 yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=schema.names)
 
-    return docs.select(*[docs[c] for c in keep], docs[text].cast("string").alias("_text")).mapInArrow(run, schema)
+    texts = [] if name else [docs[text].cast("string").alias("_text")]
+    return docs.select(*[docs[c] for c in keep], *texts).mapInArrow(run, schema)
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:
