@@ -32,7 +32,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with less than a twentieth of their words in passages of the benchmark."""
-    found = decontamination.find_matches(_packed(docs).withColumn("text", F.col("row.text")), spark.read.parquet(f"{root}/benchmark.parquet"), ["row"])
+    found = decontamination.find_matches(_packed(docs), spark.read.parquet(f"{root}/benchmark.parquet"), ["row"], text="row.text")
     return decontamination.contamination(found).where("not contaminated").select("row.*")
 
 

@@ -99,7 +99,7 @@ def parts(benchmark: DataFrame, size: int, part_bytes: int) -> Iterator[Windows]
         yield Windows(ids, texts, size)
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 13, part_bytes: int = 8 << 20) -> DataFrame:
+def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 13, part_bytes: int = 8 << 20, text: str = "text") -> DataFrame:
     """The columns ``keep`` with ``n_words`` and ``matches``: every longest run
     of words that a text shares with a benchmark item and that holds one of the
     item's windows.  Words are compared by 64-bit hashes.
@@ -112,25 +112,26 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: i
     def scan(rows: DataFrame, carried: list[str], shared) -> DataFrame:
         def compute(texts: pa.Array) -> list:
             words, windows = Words(texts, ALNUM), shared.value
-            text, start, n, item, place = windows.matches(words)
-            by = np.lexsort((place, start, text))
-            cuts = np.searchsorted(text[by], np.arange(len(texts) + 1)).astype(np.int32)
+            row, start, n, item, place = windows.matches(words)
+            by = np.lexsort((place, start, row))
+            cuts = np.searchsorted(row[by], np.arange(len(texts) + 1)).astype(np.int32)
             found = pa.StructArray.from_arrays([pa.array(start[by]), pa.array(n[by]), pa.array(windows.ids[item[by]], pa.string()), pa.array(place[by])], fields=list(arrow.value_type))
             return [words.count, pa.ListArray.from_arrays(pa.array(cuts), found, type=arrow)]
 
-        return add_columns(rows, carried, fields, compute)
+        return add_columns(rows, carried, fields, compute, text)
 
     context = docs.sparkSession.sparkContext
+    carried = keep if "." in text else list(dict.fromkeys([*keep, text]))
     out, earlier = None, "_matches_before"
     for windows in parts(benchmark, size, part_bytes):
         shared = context.broadcast(windows)
         if out is None:
-            out = scan(docs, list(dict.fromkeys([*keep, "text"])), shared)
+            out = scan(docs, carried, shared)
         else:
             before = saved(out.drop("n_words").withColumnRenamed("matches", earlier))
             out = scan(before, before.columns, shared).withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
     if out is None:
-        out = scan(docs, list(dict.fromkeys([*keep, "text"])), context.broadcast(Windows([], [], size)))
+        out = scan(docs, carried, context.broadcast(Windows([], [], size)))
     return out.select(*keep, "n_words", "matches")
 
 

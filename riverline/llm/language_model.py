@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverline.llm.ngram_trie import EliasFano, Trie
-from riverline.llm.text_arrays import Words, blocks, saved
+from riverline.llm.text_arrays import Words, blocks, few_rows, saved
 
 FREQUENT = 1e-4  # least share of all words: at most 10,000 words are frequent
 KEPT = 2e-6  # least share of an n-gram: at most 500,000 of each length
@@ -126,6 +126,7 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     ``base_score`` is the log10 probability under word frequencies alone,
     ``score`` under the model.  A null text is empty and has an end only."""
     context = docs.sparkSession.sparkContext
+    few_rows(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("trained"), docs["text"].cast("string").alias("text"))
     learn = rows.where("trained").select("text")
     vocabulary, n_words, n_texts = _frequent(learn)

@@ -11,13 +11,14 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riverline.session import checkpoint_dir
 
 BLOCK_BYTES = 2 << 20
+BATCH_ROWS = 1000
 
 _byte = np.arange(256)
 LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
@@ -121,6 +122,13 @@ def blocks(batch: pa.RecordBatch, column: int, limit: int = BLOCK_BYTES) -> Iter
         at = to
 
 
+def few_rows(spark: SparkSession) -> None:
+    """Hand tasks at most ``BATCH_ROWS`` texts at a time: whole texts are long rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "0")) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def add_columns(
     docs: DataFrame, keep: list[str], fields: list[StructField], compute: Callable[[pa.Array], list], text: str = "text"
 ) -> DataFrame:
@@ -139,6 +147,7 @@ def add_columns(
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(len(keep)))]
                 yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=schema.names)
 
+    few_rows(docs.sparkSession)
     texts = [] if name else [docs[text].cast("string").alias("_text")]
     return docs.select(*[docs[c] for c in keep], *texts).mapInArrow(run, schema)
 
