@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A decimal number as the feeds write it: '.' as decimal mark, optional sign
 # and exponent, or the words NaN / Infinity.  Commas, units and other words
 # never parse.
-DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)$"
+DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 # ASCII whitespace characters (space, tab, newline, vertical tab, form feed,
 # carriage return).
@@ -33,7 +33,7 @@ def drop_chars(text: Column, n: int) -> Column:
 def split_fields(text: Column, sep: str = ";") -> Column:
     """Split on ``sep`` after trailing separators are removed, so trailing empty
     fields do not count."""
-    return F.split(F.regexp_replace(text, f"{sep}+$", ""), sep)
+    return F.split(F.regexp_replace(text, rf"{sep}+\z", ""), sep)
 
 
 def field(fields: Column, i: int) -> Column:

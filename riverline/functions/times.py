@@ -6,17 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Local reading time of the delimited feed: exactly yyyy-MM-dd HH:mm:ss.
-LOCAL_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # ISO local time with a UTC offset, as the JSON feed writes it; group 1 is the
 # local part (minutes required, seconds and up to 9 fraction digits optional).
 ISO_WITH_OFFSET_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 # Local time without offset, as staged points carry it.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_local_seconds(text: Column) -> Column:
@@ -51,16 +51,10 @@ def parse_iso_local(text: Column) -> Column:
 
 
 def wall_clock(ts: Column, zone: str) -> Column:
-    """Instant ``ts`` as wall-clock time (TIMESTAMP_NTZ) in ``zone``.
-
-    Exact for any instant when the session time zone is UTC, which the
-    package's sessions use."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
-
-
-def micros(ts: Column) -> Column:
-    """Instant as microseconds since the epoch."""
-    return F.unix_micros(ts)
+    """Instant ``ts`` as wall-clock time (TIMESTAMP_NTZ) in ``zone``. whatever the session's time zone is."""
+    seconds, rest = F.floor(F.unix_micros(ts) / 1_000_000), F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    utc = _epoch() + F.make_dt_interval(secs=(seconds + (rest / 1_000_000).cast("decimal(7,6)")).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 HOUR_US = 3600 * 1_000_000

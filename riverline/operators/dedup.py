@@ -44,12 +44,13 @@ def _order_fields(order: Sequence[str]) -> list[Column]:
     return out
 
 
-def _element(df: DataFrame, ts: str, order: Sequence[str]) -> Column:
+def _element(df: DataFrame, ts: str, order: Sequence[str], expiry: str | None) -> Column:
     """One row as a struct sorting in arrival order: order fields, the time in
     microseconds, then the row itself."""
     return F.struct(
         *_order_fields(order),
         F.unix_micros(F.col(ts)).alias("__t"),
+        (F.col(expiry) if expiry else F.lit(None).cast("long")).alias("__expiry"),
         F.struct(*[F.col(c) for c in df.columns]).alias("row"),
     )
 
@@ -62,8 +63,10 @@ def _any_null(ids: Sequence[str]) -> Column:
 
 
 def _suppresses(kept: Column, x: Column, before_us: int, after_us: int) -> Column:
-    """True when kept element ``kept`` lies within the window around ``x``."""
-    return (kept["__t"] >= x["__t"] - before_us) & (kept["__t"] <= x["__t"] + after_us)
+    """True when kept element ``kept`` lies within the window around ``x`` and
+    was not yet forgotten when ``x`` arrived."""
+    remembered = x["__expiry"].isNull() | (kept["__t"] >= x["__expiry"])
+    return (kept["__t"] >= x["__t"] - before_us) & (kept["__t"] <= x["__t"] + after_us) & remembered
 
 
 def dedup_first_arrival(df: DataFrame, ids: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,10 +88,10 @@ def dedup_first_arrival(df: DataFrame, ids: Sequence[str], order: Sequence[str])
 
 
 def _fold_groups(
-    df: DataFrame, ids: Sequence[str], ts: str, order: Sequence[str], before_us: int, after_us: int
+    df: DataFrame, ids: Sequence[str], ts: str, order: Sequence[str], before_us: int, after_us: int, expiry: str | None
 ) -> DataFrame:
     cols = df.columns
-    grouped = df.groupBy(*ids).agg(F.array_sort(F.collect_list(_element(df, ts, order))).alias("__els"))
+    grouped = df.groupBy(*ids).agg(F.array_sort(F.collect_list(_element(df, ts, order, expiry))).alias("__els"))
     kept = F.aggregate(
         F.col("__els"),
         F.filter(F.col("__els"), lambda x: F.lit(False)),
@@ -102,11 +105,11 @@ def _fold_groups(
 
 
 def _rounds(
-    df: DataFrame, ids: Sequence[str], ts: str, order: Sequence[str], before_us: int, after_us: int
+    df: DataFrame, ids: Sequence[str], ts: str, order: Sequence[str], before_us: int, after_us: int, expiry: str | None
 ) -> DataFrame:
     """Exact dedup of (hot) identities without gathering any identity in one task."""
     cols = df.columns
-    rows = df.select(*ids, _element(df, ts, order).alias("__el")).checkpoint()
+    rows = df.select(*ids, _element(df, ts, order, expiry).alias("__el")).checkpoint()
     picks = []
     while True:
         pick = rows.groupBy(*ids).agg(F.min("__el").alias("__p")).checkpoint()
@@ -133,9 +136,13 @@ def dedup_time_window(
     before_hours: float = 24,
     after_hours: float = 24,
     max_group_rows: int | None = MAX_GROUP_ROWS,
+    expiry: str | None = None,
 ) -> DataFrame:
     """Drop rows whose identity already has a kept row within the window.
 
+    ``expiry`` names a column of microseconds: kept rows from before that time
+    are forgotten when the row arrives (null: none are).
+
     ``ids`` identity columns, ``ts`` the TIMESTAMP the window applies to,
     ``order`` arrival order (unique per row).  ``df`` is read more than once
     when ``max_group_rows`` is set, so pass a materialized table.  With
@@ -146,16 +153,16 @@ def dedup_time_window(
     passing = df.filter(_any_null(ids))
     keyed = df.filter(~_any_null(ids))
     if max_group_rows is None:
-        return _fold_groups(keyed, ids, ts, order, before_us, after_us).unionByName(passing)
+        return _fold_groups(keyed, ids, ts, order, before_us, after_us, expiry).unionByName(passing)
 
     hot = keyed.groupBy(*ids).count().filter(F.col("count") > max_group_rows).select(*ids)
     if hot.isEmpty():
-        return _fold_groups(keyed, ids, ts, order, before_us, after_us).unionByName(passing)
+        return _fold_groups(keyed, ids, ts, order, before_us, after_us, expiry).unionByName(passing)
     hot = maybe_broadcast(hot)
     cold_rows = keyed.join(hot, list(ids), "left_anti")
     hot_rows = keyed.join(hot, list(ids), "left_semi")
-    cold = _fold_groups(cold_rows, ids, ts, order, before_us, after_us)
-    return cold.unionByName(_rounds(hot_rows, ids, ts, order, before_us, after_us)).unionByName(passing)
+    cold = _fold_groups(cold_rows, ids, ts, order, before_us, after_us, expiry)
+    return cold.unionByName(_rounds(hot_rows, ids, ts, order, before_us, after_us, expiry)).unionByName(passing)
 
 
 def suppressors(

@@ -352,13 +352,13 @@ def _version_history(spark: SparkSession, root: str, settings: FeedSettings = DE
     versions = version_intervals(changes, "key")
     attrs = locate_stations(parse_station_attributes(versions), settings.utm_zone)
     return attrs.select(
-        "key", "valid_from", "valid_to", "line", "valid", *THRESHOLDS, "lon", "lat", "easting", "northing",
+        "key", "partition", "offset", "valid_from", "valid_to", "line", "valid", *THRESHOLDS, "lon", "lat", "easting", "northing",
     )
 
 
 def station_moves(spark: SparkSession, root: str) -> DataFrame:
     hist = _version_history(spark, root)
-    w = Window.partitionBy("key").orderBy("valid_from")
+    w = Window.partitionBy("key").orderBy("valid_from", "partition", "offset")
     prev = hist.withColumn("__pe", F.lag("easting").over(w)).withColumn("__pn", F.lag("northing").over(w))
     both = (
         F.col("easting").isNotNull() & F.col("northing").isNotNull()
@@ -371,3 +371,14 @@ def station_moves(spark: SparkSession, root: str) -> DataFrame:
         (F.col("easting").cast("double") - F.col("__pe").cast("double")).alias("d_easting"),
         (F.col("northing").cast("double") - F.col("__pn").cast("double")).alias("d_northing"),
     )
+
+
+def station_freshness_alerts(spark: SparkSession, root: str, stale_minutes: float = 120, settings: FeedSettings = DEFAULT) -> DataFrame:
+    """Per feed and station, the age of the newest kept reading against the
+    latest arrival of all, and whether it is over ``stale_minutes``."""
+    levels = _levels(spark, root)
+    newest = levels.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+    now = wall_clock(F.timestamp_micros(F.lit(newest).cast("long")), settings.local_zone)
+    last = levels.groupBy("feed", "station").agg(F.max("record_time").alias("last_time"))
+    aged = last.withColumn("age_minutes", F.timestamp_diff("MICROSECOND", F.col("last_time"), now) / 60e6)
+    return aged.withColumn("stale", F.col("age_minutes") > stale_minutes)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_PARTITION = "log_partition"
+# Instants keep their microseconds and their offset.
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def keyed_partition(key: str, n_partitions: int) -> F.Column:
@@ -64,7 +66,7 @@ def encode_json(df: DataFrame, key: str = "key", timestamp_ntz_format: str = "yy
         F.col(key),
         F.to_json(
             F.struct(*[F.col(c) for c in others]),
-            {"timestampNTZFormat": timestamp_ntz_format, "ignoreNullFields": "false"},
+            {"timestampNTZFormat": timestamp_ntz_format, "timestampFormat": INSTANT_FORMAT, "ignoreNullFields": "false"},
         ).alias("value"),
     )
 
@@ -73,5 +75,5 @@ def decode_json(df: DataFrame, schema: str, key: str = "key") -> DataFrame:
     """Inverse of ``encode_json`` for a known schema (DDL string)."""
     return df.select(
         F.col(key),
-        F.from_json(F.col("value"), schema, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}).alias("__v"),
+        F.from_json(F.col("value"), schema, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "timestampFormat": INSTANT_FORMAT}).alias("__v"),
     ).select(key, "__v.*")
