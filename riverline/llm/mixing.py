@@ -116,9 +116,10 @@ def draw(sized: DataFrame, planned: DataFrame) -> DataFrame:
     until its words are used up; at most one document of a source is cut.  Rows
     without source form a source of their own.  Runs with the same seed agree."""
     known = planned.groupBy(F.col("source").alias("of")).agg(F.max("blocks").alias("blocks"))
-    own = sized.join(known, sized["source"].eqNullSafe(known["of"])).withColumn("block", _block(F.col("blocks"))).drop("of", "blocks")
+    own = sized.join(F.broadcast(known), sized["source"].eqNullSafe(known["of"])).withColumn("block", _block(F.col("blocks"))).drop("of", "blocks")
     draws = planned.select(F.col("source").alias("of"), F.col("block").alias("of_block"), "source_size", "target", "copies", "part", "shards")
-    joined = own.join(draws, own["source"].eqNullSafe(draws["of"]) & (own["block"] == draws["of_block"])).drop("of", "of_block")
+    # The plan has about BLOCKS rows, whatever the size of the corpus.
+    joined = own.join(F.broadcast(draws), own["source"].eqNullSafe(draws["of"]) & (own["block"] == draws["of_block"])).drop("of", "of_block")
     order = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(order), F.lit(0))
     cut = joined.where("part is not null").withColumn("rest", F.greatest(F.lit(0), F.least("size", F.col("part") - before)))
