@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from riverline.llm.text_arrays import Words, add_columns, chained, mix, saved
 
 BAND = 1.5
 RISK, CHECK = 0.8, 10.0  # chance that a look-alike keeps an element, and the cost of comparing it
+COMMON = 32  # differences from a pivot that many of its members share and that are looked at last
 BROADCAST_ROWS = 100_000  # ids of 8 bytes: under a megabyte
 
 
@@ -115,7 +116,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands, differences: bool)
     Those of ``a`` alone come first, as other members of ``b``'s bucket seldom
     have them.  Linked sets differ by a bounded number of elements, so if their
     differences from ``b`` overlap as they must, they do within that number plus
-    one in any common order: no more are returned."""
+    one in any common order.  ``COMMON`` more are returned, as so many may be put last."""
     kind = pairs.schema["a"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands, differences: bool)
                 n.append(len(only))
                 if differences:
                     only = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
-                apart.append(only[: bands.differ(len(x) + len(x) * bands.whole // bands.least) + 1 if differences else 0])
+                apart.append(only[: bands.differ(len(x) + len(x) * bands.whole // bands.least) + 1 + COMMON if differences else 0])
             cuts = np.concatenate([[0], np.cumsum([len(d) for d in apart])])
             flat = np.concatenate(apart) if apart else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(size, pa.int64()), pa.array(n, pa.int64()), _packed(flat, cuts)], ["a", "b", "linked", "size", "n", "apart"])
@@ -143,9 +144,18 @@ def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands, differences: bool)
 
 
 def _beside_pivot(stars: DataFrame, bands: Bands) -> DataFrame:
-    """Pairs of members of one pivot that may be linked though not both are linked to it."""
+    """Pairs of members of one pivot that may be linked though not both are linked to it.
+
+    Where the pivot itself is an edited copy, most members differ from it in the
+    same elements.  These come last in the order, so that members meet on rare ones."""
     members = stars.groupBy("b").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("strange")).where("n > 1 and strange > 0").select("b")
-    rows = stars.join(members, "b").select("b", "a", "linked", "size", "n", F.posexplode("apart").alias("place", "element"))
+    counts = stars.select("b", F.explode("apart").alias("element")).groupBy("b", "element").agg(F.count("*").alias("n")).where("n > 2")
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "element"))).where(F.col("rank") <= COMMON)
+    common = ranked.groupBy("b").agg(F.collect_list("element").alias("common"))
+    enough = F.expr(f"int((size + size * {bands.whole} div {bands.least}) * {bands.whole - bands.least} div {bands.whole + bands.least} + 1)")
+    last = F.array_sort(F.array_intersect("apart", "common"))
+    apart = F.when(F.col("common").isNull(), F.col("apart")).otherwise(F.concat(F.array_except("apart", "common"), last))
+    rows = stars.join(members, "b").join(common, "b", "left").select("b", "a", "linked", "size", "n", F.posexplode(F.slice(apart, 1, enough)).alias("place", "element"))
     other = rows.select("b", "element", *[F.col(c).alias(f"c_{c}") for c in ("a", "linked", "size", "n", "place")])
     # The overlap that two linked sets must have leaves few places for its first element.
     most = F.floor((F.col("size") + F.col("c_size")) * (bands.whole - bands.least) / (bands.whole + bands.least) + 1e-6)
