@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverline.functions.times import HOUR_US
-from riverline.operators.joins import maybe_broadcast
 
 # Identities with more rows than this take the distributed path.
 MAX_GROUP_ROWS = 200_000
@@ -117,7 +116,7 @@ def _rounds(
             break
         picks.append(pick.select(*[F.col("__p.row")[c].alias(c) for c in cols]))
         rows = (
-            rows.join(maybe_broadcast(pick), list(ids))
+            rows.join(pick, list(ids))
             .filter((F.col("__el") > F.col("__p")) & ~_suppresses(F.col("__p"), F.col("__el"), before_us, after_us))
             .drop("__p")
             .checkpoint()
@@ -158,7 +157,6 @@ def dedup_time_window(
     hot = keyed.groupBy(*ids).count().filter(F.col("count") > max_group_rows).select(*ids)
     if hot.isEmpty():
         return _fold_groups(keyed, ids, ts, order, before_us, after_us, expiry).unionByName(passing)
-    hot = maybe_broadcast(hot)
     cold_rows = keyed.join(hot, list(ids), "left_anti")
     hot_rows = keyed.join(hot, list(ids), "left_semi")
     cold = _fold_groups(cold_rows, ids, ts, order, before_us, after_us, expiry)

@@ -8,9 +8,9 @@ station's first version finds nothing.
 
 The join is an equi-join on the key with a range condition on arrival time
 against each version's validity interval, so every reading meets only the few
-versions of its own station.  The station side is broadcast only behind a
-row-count check; beyond it the join is a sort-merge join whose hot keys are
-split by adaptive skew handling.
+versions of its own station.  Spark picks the join by the measured size of the
+station side: a broadcast while it is small, else a sort-merge join whose hot
+keys are split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -18,17 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Station tables up to this many rows are broadcast to the readings.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else
-    unchanged (the planner then shuffles both sides)."""
-    if dim.isStreaming:
-        return dim
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
 
 def in_force(reading_ts: Column, valid_from: Column, valid_to: Column) -> Column:
     return (valid_from <= reading_ts) & (valid_to.isNull() | (reading_ts < valid_to))
@@ -41,18 +30,16 @@ def join_asof(
     version_key: str,
     reading_ts: str = "ingest_ts",
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each reading to the version in force at ``reading_ts``.
 
     ``versions`` must carry ``valid_from`` / ``valid_to`` (see
     ``changelog.version_intervals``) and column names distinct from the
     readings'.  ``how`` is ``inner`` or ``left``."""
-    v = maybe_broadcast(versions, max_broadcast_rows)
     cond = (F.col(reading_key) == F.col(version_key)) & in_force(
         F.col(reading_ts), F.col("valid_from"), F.col("valid_to")
     )
-    return readings.join(v, cond, how)
+    return readings.join(versions, cond, how)
 
 
 def join_latest(
@@ -61,8 +48,6 @@ def join_latest(
     reading_key: str,
     table_key: str,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Many-to-one equi-join of readings to a table holding one row per key."""
-    t = maybe_broadcast(latest, max_broadcast_rows)
-    return readings.join(t, F.col(reading_key) == F.col(table_key), how)
+    return readings.join(latest, F.col(reading_key) == F.col(table_key), how)

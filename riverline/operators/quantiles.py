@@ -15,7 +15,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverline.operators.joins import maybe_broadcast
 
 _POS_MASK = (1 << 33) - 1
 
@@ -53,7 +52,7 @@ def nearest_rank(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapp
         rank = F.greatest(F.ceil(F.lit(q) * F.col("__n")).cast("bigint"), F.lit(1))
         t = groups.select(*keys, F.lit(name).alias("__q"), (F.col("__start") + rank - 1).alias("__idx"))
         targets = t if targets is None else targets.unionByName(t)
-    picked = indexed.join(maybe_broadcast(targets), [*keys, "__idx"]).select(*keys, "__q", value)
+    picked = indexed.join(targets, [*keys, "__idx"]).select(*keys, "__q", value)
     return picked.groupBy(*keys).pivot("__q", list(quantiles)).agg(F.first(value))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverline.functions.times import HOUR_US, ntz_micros
-from riverline.operators.joins import maybe_broadcast
 
 BUCKET = "__day"
 
@@ -37,7 +36,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[st
     carry = last.withColumn(
         "__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy(BUCKET))
     ).select(*keys, BUCKET, "__carry")
-    d = d.join(maybe_broadcast(carry), [*keys, BUCKET], "left")
+    d = d.join(carry, [*keys, BUCKET], "left")
     for c in [ts, *cols]:
         d = d.withColumn(prefix + c, F.when(F.col("__first"), F.col("__carry")[c]).otherwise(F.col(prefix + c)))
     return d.drop("__first", "__carry", BUCKET)
@@ -59,7 +58,7 @@ def running_max_before(
             Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select(*keys, BUCKET, "__carry")
-    d = d.join(maybe_broadcast(carry), [*keys, BUCKET], "left")
+    d = d.join(carry, [*keys, BUCKET], "left")
     return d.withColumn(out, F.greatest("__within", "__carry")).drop("__val", "__within", "__carry", BUCKET)
 
 

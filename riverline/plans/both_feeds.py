@@ -105,6 +105,7 @@ def export_points_partitioned(spark: SparkSession, root: str) -> DataFrame:
     local reading date, then read back.  Partitions are overwritten, not
     appended to, when the export runs again (it runs twice here)."""
     from riverline.session import materialize, work_path
+    from riverline.sources.sinks import check_written
 
     cols = ["feed", "day", "key", "name", "record_time", "measurement", "lon", "lat", "ingest_ts"]
     points = materialize(all_feeds_points(spark, root), "export-input").withColumn(
@@ -118,7 +119,7 @@ def export_points_partitioned(spark: SparkSession, root: str) -> DataFrame:
             .partitionBy("feed", "day")
             .parquet(path)
         )
-    return spark.read.parquet(path).select(*cols)
+    return check_written(points.select(*cols), spark.read.parquet(path).select(*cols))
 
 
 DEFAULT_SNAPSHOT_AT = datetime(2026, 10, 20, 0, 0, 0, tzinfo=timezone.utc)

@@ -272,7 +272,7 @@ def preformat_delimited_lines(spark: SparkSession, root: str) -> DataFrame:
     """Keyed measurement and station lines, each written to its own table
     partitioned by key; returns both tables as read back."""
     from riverline.session import work_path
-    from riverline.sources.sinks import read_keyed, write_keyed
+    from riverline.sources.sinks import check_written, read_keyed, write_keyed
     from riverline.operators.preformat import KEYED_COLUMNS
 
     out = []
@@ -417,20 +417,22 @@ POINT_SCHEMA = (
 def sink_keyed_records(spark: SparkSession, root: str) -> DataFrame:
     """Keyed measurement lines written to a table partitioned by key, read back."""
     from riverline.session import work_path
-    from riverline.sources.sinks import read_keyed, write_keyed
+    from riverline.sources.sinks import check_written, read_keyed, write_keyed
     from riverline.operators.preformat import KEYED_COLUMNS
 
     path = work_path(spark, "gauge-keyed-lines")
-    write_keyed(keyed_lines(spark, root), path)
-    return read_keyed(spark, path, KEYED_COLUMNS)
+    lines = keyed_lines(spark, root).select(*KEYED_COLUMNS)
+    write_keyed(lines, path)
+    return check_written(lines, read_keyed(spark, path, KEYED_COLUMNS))
 
 
 def sink_typed_points(spark: SparkSession, root: str) -> DataFrame:
     """Points encoded as key plus JSON text, written keyed, read back and decoded."""
     from riverline.session import work_path
-    from riverline.sources.sinks import decode_json, encode_json, read_keyed, write_keyed
+    from riverline.sources.sinks import check_written, decode_json, encode_json, read_keyed, write_keyed
 
     path = work_path(spark, "gauge-typed-points")
-    write_keyed(encode_json(delimited_feed_points(spark, root)), path)
-    return decode_json(read_keyed(spark, path, ["key", "value"]), POINT_SCHEMA).select(*POINT_COLUMNS)
+    points = delimited_feed_points(spark, root)
+    write_keyed(encode_json(points), path)
+    return check_written(points, decode_json(read_keyed(spark, path, ["key", "value"]), POINT_SCHEMA).select(*POINT_COLUMNS))
 

@@ -13,7 +13,6 @@ from riverline.functions.times import hour_floor, is_finite, ntz_micros, seconds
 from riverline.operators import series
 from riverline.operators.changelog import changelog_latest, version_intervals
 from riverline.operators.dedup import suppressors
-from riverline.operators.joins import maybe_broadcast
 from riverline.plans import both_feeds, delimited_feed as gauge, json_feed as level
 from riverline.settings import DEFAULT, GAUGE, LEVEL, FeedSettings
 
@@ -198,7 +197,7 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
     lines = gauge.keyed_lines(spark, root)
     station_keys = gauge.keyed_station_lines(spark, root).select("key").distinct()
     return (
-        lines.join(maybe_broadcast(station_keys), "key", "left_anti")
+        lines.join(station_keys, "key", "left_anti")
         .groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -223,10 +222,12 @@ def stations_without_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
-    staged = both_feeds.staged_both(spark, root).select(
-        "feed", F.col("key").alias("station"), "name", "record_time"
-    )
-    kept = _levels(spark, root).groupBy("feed", "station").agg(F.count(F.lit(1)).alias("n_kept"))
+    """Per feed and station, how many staged readings dedup keeps and drops."""
+    from riverline.session import materialize
+
+    both = materialize(both_feeds.staged_both(spark, root).select(*both_feeds.SHARED_COLUMNS), "duplicates-staged")
+    staged = both.withColumnRenamed("key", "station")
+    kept = both_feeds.dedup_shared(both).groupBy("feed", F.col("key").alias("station")).agg(F.count(F.lit(1)).alias("n_kept"))
     s = staged.groupBy("feed", "station").agg(
         F.count(F.lit(1)).alias("n_staged"),
         F.count_distinct(F.col("name"), F.col("record_time")).alias("n_identities"),
@@ -281,7 +282,7 @@ def future_readings(spark: SparkSession, root: str, settings: FeedSettings = DEF
 
 def alert_level_exceedance(spark: SparkSession, root: str) -> DataFrame:
     """Delimited-feed readings at or above their station's alert levels."""
-    pts = both_feeds.points_both(spark, root).filter(F.col("feed") == GAUGE)
+    pts = gauge.delimited_feed_points(spark, root)
     m = F.col("measurement")
 
     def at_or_above(level_col: str):
@@ -301,7 +302,7 @@ def alert_level_exceedance(spark: SparkSession, root: str) -> DataFrame:
 
 def exceedance_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive delimited readings at or above alert level 1."""
-    pts = both_feeds.points_both(spark, root).filter(F.col("feed") == GAUGE)
+    pts = gauge.delimited_feed_points(spark, root)
     first = pts.groupBy("name", "record_time").agg(
         F.min(F.struct("ingest_ts", "measurement", "level1")).alias("__f")
     )

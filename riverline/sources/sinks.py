@@ -56,6 +56,20 @@ def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def check_written(written: DataFrame, read: DataFrame) -> DataFrame:
+    """``read``, once it is known to hold the rows of ``written``: as many, with
+    the same sum of row hashes, whatever their order.  Raises ValueError if not."""
+
+    def digest(df: DataFrame) -> tuple:
+        total = F.sum(F.xxhash64(*[F.col(c) for c in written.columns]).cast("decimal(20,0)"))
+        return tuple(df.agg(F.count(F.lit(1)), total).first())
+
+    before, after = digest(written), digest(read)
+    if before != after:
+        raise ValueError(f"rows read back differ from those written: {after[0]} read, {before[0]} written")
+    return read
+
+
 def encode_json(df: DataFrame, key: str = "key", timestamp_ntz_format: str = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]") -> DataFrame:
     """``key`` plus one JSON text (``value``) holding every other column.
 
