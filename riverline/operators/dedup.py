@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverline.functions.times import HOUR_US
+from riverline.session import checkpoint_dir
 
 # Identities with more rows than this take the distributed path.
 MAX_GROUP_ROWS = 200_000
@@ -108,6 +109,7 @@ def _rounds(
 ) -> DataFrame:
     """Exact dedup of (hot) identities without gathering any identity in one task."""
     cols = df.columns
+    checkpoint_dir(df.sparkSession)
     rows = df.select(*ids, _element(df, ts, order, expiry).alias("__el")).checkpoint()
     picks = []
     while True:

@@ -89,3 +89,21 @@ def trailing_mean(
         .filter(F.col("__own"))
         .drop("__val", "__t", "__own", BUCKET)
     )
+
+
+def latest_level(points: DataFrame) -> DataFrame:
+    """Per feed and station the point with the greatest record_time; ties go
+    to the greater ingest_ts, then the smaller measurement (NaN largest)."""
+    best = F.min(
+        F.struct(
+            (-ntz_micros(F.col("record_time"))).alias("r"),
+            (-F.unix_micros(F.col("ingest_ts"))).alias("i"),
+            F.col("measurement").alias("m"),
+            F.col("record_time").alias("record_time"),
+            F.col("ingest_ts").alias("ingest_ts"),
+        )
+    )
+    return points.groupBy("feed", "station").agg(best.alias("__b")).select(
+        "feed", "station", F.col("__b.record_time").alias("record_time"),
+        F.col("__b.m").alias("measurement"), F.col("__b.ingest_ts").alias("ingest_ts"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverline.functions.times import hour_floor, is_finite, ntz_micros, seconds_between, wall_clock
+from riverline.functions.times import hour_floor, is_finite, seconds_between, wall_clock
 from riverline.operators import series
 from riverline.operators.changelog import changelog_latest, version_intervals
 from riverline.operators.dedup import suppressors
@@ -128,26 +128,8 @@ def level_rate_of_change(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnRenamed("prev_record_time", "prev_time")
 
 
-def _latest_level(points: DataFrame) -> DataFrame:
-    """Per feed and station the point with the greatest record_time; ties go
-    to the greater ingest_ts, then the smaller measurement (NaN largest)."""
-    best = F.min(
-        F.struct(
-            (-ntz_micros(F.col("record_time"))).alias("r"),
-            (-F.unix_micros(F.col("ingest_ts"))).alias("i"),
-            F.col("measurement").alias("m"),
-            F.col("record_time").alias("record_time"),
-            F.col("ingest_ts").alias("ingest_ts"),
-        )
-    )
-    return points.groupBy("feed", "station").agg(best.alias("__b")).select(
-        "feed", "station", F.col("__b.record_time").alias("record_time"),
-        F.col("__b.m").alias("measurement"), F.col("__b.ingest_ts").alias("ingest_ts"),
-    )
-
-
 def latest_level_per_station(spark: SparkSession, root: str) -> DataFrame:
-    return _latest_level(_levels(spark, root))
+    return series.latest_level(_levels(spark, root))
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
