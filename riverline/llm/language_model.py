@@ -213,4 +213,4 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
         "doc_id", "trained", "n_tokens", (F.col("n_known") + F.col("n_known_rare")).cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("known") + F.col("rare") - F.col("n_tokens") * total).alias("base_score"),
         (F.col("model") + F.col("rare") - F.col("n_rare") * (total + class_share)).alias("score"),
-    )
+    )

@@ -84,7 +84,7 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         listed(F.col("phrase_labels")).alias("base_labels"), listed(every).alias("labels"), "score",
-    )
+    )
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

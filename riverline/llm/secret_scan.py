@@ -116,7 +116,7 @@ def candidates(texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     raw = [
         np.zeros(len(low)), np.minimum(size // 4, 16), kinds, kinds * 32 + np.minimum(size // 4, 16), hexes, 10 * digits // size, (word == first) + 2 * (word == last),
         around[0] % np.uint64(1021), around[1] % np.uint64(1021), around[2] % np.uint64(1021), before, np.minimum(code, 7),
-    ]
+    ]
     features = np.stack([(np.asarray(x).astype(np.uint64) * np.uint64(0x9E3779B1) + np.uint64(i * 7919)) % np.uint64(FEATURES) for i, x in enumerate(raw)], 1).astype(np.int64)
     joined = np.zeros(len(low), bool)
     joined[1:] = (index[1:] == index[:-1] + 1) & (row[1:] == row[:-1]) & (low[1:] - high[:-1] <= 2)

@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, languages: LanguageMo
     net = Network(
         rng.normal(0, 0.1, (2 * BUCKETS, SIZE)).astype(np.float32), [rng.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.zeros(wide, np.float32), np.append(rng.normal(0, 0.3, wide), 0).astype(np.float32), languages,
-    )
+    )
     toxic = np.array([r["toxic"] for r in rows])
     if len(set(toxic)) < 2:
         net.last[:], net.thresholds = 0, np.full(len(languages.languages) + 1, 50.0)
