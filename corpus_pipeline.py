@@ -26,8 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return jaccard_join.first_of_each(docs)
+    """One document of each group of near copies, the one with the smallest id.
+    Texts with four fifths of their five-word runs in common are near copies."""
+    return jaccard_join.first_of_each(docs, size=5, least=80, whole=100)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

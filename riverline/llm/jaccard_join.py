@@ -219,10 +219,11 @@ def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
 
 
-def first_of_each(docs: DataFrame) -> DataFrame:
+def first_of_each(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 100) -> DataFrame:
     """The rows of ``docs`` with the smallest id of each component of near
-    copies.  Of rows with the same id one stays; rows without id, text or words stay."""
-    found = saved(near_copies(docs).where("doc_id is not null"))
+    copies, linked as in ``near_copies``.  Of rows with the same id one stays;
+    rows without id, text or words stay."""
+    found = saved(near_copies(docs, size, least, whole).where("doc_id is not null"))
     later = found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     single = _by_id(docs, later.where("doc_id != first or n > 1").select("doc_id"), "left_anti")
     repeated = _by_id(docs, later.where("doc_id = first and n > 1").select("doc_id"), "left_semi").dropDuplicates(["doc_id"])

@@ -8,6 +8,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from riverline.llm import decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
@@ -142,6 +143,14 @@ def test_near_copies_equal_all_pairs(spark, docs, empty):
     assert jaccard_join.near_copies(empty).count() == 0
 
 
+def test_training_texts_lose_copies_with_added_words(spark):
+    base = [f"v{i}" for i in range(300)]
+    # 296 five-word runs; the copies share 296 of 336 (0.88) and 296 of 376 (0.79) with the first text.
+    texts = [(k, " ".join(base + [f"{k}n{i}" for i in range(more)])) for k, more in enumerate((0, 40, 80))]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2}
+
+
 def test_mix_reaches_its_targets(docs, empty):
     sized = mixing.with_sizes(docs, ["doc_id", "source"])
     rows = mixing.draw(sized, mixing.plan(sized, mixing.Recipe())).collect()
