@@ -1,11 +1,14 @@
 """Scoring texts with a language model of their own corpus.
 
-Word frequencies are exact and cover every word; they stay distributed, as each
-task owns the words of one hash range.  Above them stands a trie of n-grams over
-the frequent words, with one class for all rare words: a rare word's probability
-is that of the class after its context, times the word's share of the class.
-The trie holds n-grams above a fixed share of the corpus only, so its size is
-bounded whatever the corpus, and it goes to every task."""
+The model is a trie of all n-grams of the training texts, of one to three words,
+with their exact counts.  It grows with the corpus and is never in one place: a
+node is named by the hash of its path, and each task owns the nodes of one hash
+range.  A whole path is hashed, not just its context, as the n-grams after a
+common word would fill a single task.
+
+A block of texts asks the owners for the counts of its distinct n-grams and
+tells them how many of each it adds.  The answers meet the block's texts again,
+where the probabilities are made of them."""
 
 from __future__ import annotations
 
@@ -17,105 +20,60 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverline.llm.ngram_trie import EliasFano, Trie
-from riverline.llm.text_arrays import Words, blocks, few_rows, saved
+from riverline.llm.ngram_trie import SortedKeys
+from riverline.llm.text_arrays import Words, blocks, chained, few_rows
 
-FREQUENT = 1e-4  # least share of all words: at most 10,000 words are frequent
-KEPT = 2e-6  # least share of an n-gram: at most 500,000 of each length
 ORDER = 3
 PRIOR = 20.0  # weight of the shorter context, in observations
-SHARD_WORDS = 6_000_000
-RARE, END, OTHERS = 0, 1, 2
-
-
-class Vocabulary:
-    """Frequent words by hash; number 0 is any rare word, 1 the end of a text."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
-
-    def numbers(self, h: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(h), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == h, at + OTHERS, RARE)
-
-    def with_ends(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of all words with an end after each text, the words before each, and the text of each."""
-        n = words.count + 1
-        first = np.concatenate([[0], np.cumsum(n)])
-        out = np.full(first[-1], END, np.int64)
-        text = np.repeat(np.arange(len(n)), n)
-        room = np.arange(len(out)) - first[text]
-        out[room < words.count[text]] = self.numbers(words.hashes())
-        return out, room, text
-
-
-def _frequent(train: DataFrame) -> tuple[Vocabulary, int, int]:
-    """The frequent words, the number of words and of texts.  A word above the
-    least share of the corpus is above it in some block too: blocks report those."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch, 0):
-                h = Words(part.column(0)).hashes()
-                value, n = np.unique(h, return_counts=True)
-                often = n >= FREQUENT * len(h)
-                value, n = np.append(value[often].view(np.int64), [0, 0]), np.append(n[often], [len(h), part.num_rows])
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat([0, 1, 2], [len(n) - 2, 1, 1])), pa.array(value), pa.array(n)], ["kind", "word", "n"])
-
-    sums = train.mapInArrow(count, "kind long, word long, n long").groupBy("kind", "word").agg(F.sum("n").alias("n"))
-    total = {r["kind"]: r["n"] for r in sums.where("kind > 0").collect()}
-    words = total.get(1, 0)
-    found = sums.where((F.col("kind") == 0) & (F.col("n") >= FREQUENT * words)).collect()
-    return Vocabulary(np.array([r["word"] for r in found], np.int64).view(np.uint64)), words, total.get(2, 0)
-
-
-def _ngrams(train: DataFrame, vocabulary: Vocabulary, tokens: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the n-grams of frequent words above the least share, sorted, and their counts."""
-    shared, size = train.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.hashes) + OTHERS
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch, 0):
-                w, room, _ = shared.value.with_ends(Words(part.column(0)))
-                for order in range(1, ORDER + 1):
-                    last = np.flatnonzero(room >= order - 1)
-                    key = np.zeros(len(last), np.int64)
-                    for k in range(order - 1, -1, -1):
-                        key = key * size + w[last - k]
-                    value, n = np.unique(key, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), order)), pa.array(value), pa.array(n)], ["length", "key", "n"])
-
-    rows = train.mapInArrow(count, "length long, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
-    rows = rows.where((F.col("n") >= KEPT * tokens) | (F.col("length") == 1)).toPandas().sort_values(["length", "key"])
-    out = []
-    for order in range(1, ORDER + 1):
-        here = rows[rows["length"] == order]
-        key = here["key"].to_numpy(np.int64)
-        out.append((np.stack([key // size**k % size for k in range(order - 1, -1, -1)], 1), here["n"].to_numpy(float)))
-    return out
-
-
-def _smoothed(counted: list[tuple[np.ndarray, np.ndarray]], size: int) -> Trie:
-    """Probabilities: observed counts plus ``PRIOR`` times the next shorter context's probability."""
-    levels, before = [], None
-    for order, (grams, n) in enumerate(counted, 1):
-        if order == 1:
-            p = n / max(n.sum(), 1)
-        else:
-            known = {tuple(g): i for i, g in enumerate(counted[order - 2][0].tolist())}
-            keep = np.array([tuple(g[:-1]) in known and tuple(g[1:]) in known for g in grams.tolist()], bool)
-            grams, n = grams[keep], n[keep]
-            parent = np.array([known[tuple(g[:-1])] for g in grams.tolist()], np.int64)
-            shorter = np.array([known[tuple(g[1:])] for g in grams.tolist()], np.int64)
-            total = np.bincount(parent, n, len(before[0]))
-            p = (n + PRIOR * before[1][shorter]) / (total[parent] + PRIOR)
-            before[2][:] = np.where(total > 0, np.log10(PRIOR / (total + PRIOR)), 0.0)
-            counted[order - 1] = (grams, n)
-        before = (grams, p, np.zeros(len(p)))
-        levels.append(before)
-    return Trie([(g, np.log10(np.maximum(p, 1e-30)), back) for g, p, back in levels], size)
+TEXT_BYTES = 8 << 20  # of a block: the larger, the fewer n-grams are asked for twice
+SHARD_BYTES = 24_000_000  # of text for each hash range: some 4,000,000 n-grams of a length
+END = np.uint64(0x5851F42D4C957F2D)  # stands after the last word of each text
+# Bits of a node's name: all but one for words, fewer for longer n-grams, as most of what is sent are these.
+BITS = (63, 50, 50)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: the upper bytes are mostly zero."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+class Grams:
+    """The n-grams of a block of texts, each of which has an end after its words."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words(texts)
+        self.size = words.count + 1
+        first = np.cumsum(self.size) - self.size
+        self.text = np.repeat(np.arange(len(self.size)), self.size)
+        self.room = np.arange(len(self.text)) - first[self.text]  # words before this one in its text
+        self.hashes = np.full(len(self.text), END)
+        self.hashes[self.room < words.count[self.text]] = words.hashes()
+
+    def ending(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places where an n-gram ends, and the n-grams' names."""
+        last = np.flatnonzero(self.room >= order - 1)
+        return last, chained(self.hashes, order)[last - (order - 1)] >> np.uint64(64 - BITS[order - 1])
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Blocks of about ``TEXT_BYTES``, from batches of any size."""
+    parts, size = [], 0
+    for batch in batches:
+        for part in blocks(batch, 2):
+            parts.append(part)
+            size += part.column(2).nbytes
+            if size >= TEXT_BYTES:
+                yield pa.Table.from_batches(parts)
+                parts, size = [], 0
+    if parts:
+        yield pa.Table.from_batches(parts)
 
 
 def score(docs: DataFrame, train: Column) -> DataFrame:
@@ -124,93 +82,89 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     ``n_tokens`` counts the words and one end, ``n_known`` those that the
     training texts have; ``train_tokens`` is the size of the training texts.
     ``base_score`` is the log10 probability under word frequencies alone,
-    ``score`` under the model.  A null text is empty and has an end only."""
-    context = docs.sparkSession.sparkContext
+    ``score`` under the model: observed counts plus ``PRIOR`` times the
+    probability after the next shorter context.  A null text is empty and has
+    an end only."""
     few_rows(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("trained"), docs["text"].cast("string").alias("text"))
-    learn = rows.where("trained").select("text")
-    vocabulary, n_words, n_texts = _frequent(learn)
-    n, size = n_words + n_texts, len(vocabulary.hashes) + OTHERS
-    counted = _ngrams(learn, vocabulary, n)
-    counts = np.zeros(size)
-    counts[counted[0][0][:, 0]] = counted[0][1]
-    trie = _smoothed(counted, size)
-    shards = max(1, -(-int(counts[RARE]) // SHARD_WORDS))
-    shared = context.broadcast((vocabulary, trie, counts))
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What is known here of each text of a block, and its rare words to the shards that own them."""
-        vocabulary, trie, counts = shared.value
-        trie.open()
-        task, block = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for part in blocks(batch, 2):
-                block += 1
-                words = Words(part.column(2))
-                w, room, text = vocabulary.with_ends(words)
-                frequent = w != RARE
-                sums = [
-                    np.bincount(text, x, part.num_rows)
-                    for x in (np.where(frequent, np.log10(counts[w] + 0.5), 0), trie.log10(w, room), frequent & (counts[w] > 0), ~frequent)
-                ]
-                own = pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(words.count + 1), *map(pa.array, sums)], ["doc_id", "trained", "n_tokens", "known", "model", "n_known", "n_rare"])
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, own.schema) as w_:
-                    w_.write_batch(own)
-                h = words.hashes()
-                rare = vocabulary.numbers(h) == RARE
-                h, of = h[rare], words.text_of()[rare]
-                to = (h >> np.uint64(32)) % np.uint64(shards)
-                learned = part.column(1).to_numpy(zero_copy_only=False)
-                order = np.argsort(to, kind="stable")
-                cuts = np.searchsorted(to[order], np.arange(shards + 1))
-                out = [(block % shards, sink.getvalue().to_pybytes(), None, None)]
-                for s in range(shards):
-                    mine = order[cuts[s] : cuts[s + 1]]
-                    if len(mine):
-                        out.append((s, None, h[mine].tobytes(), (of[mine] * 2 + learned[of[mine]]).astype(np.uint32).tobytes()))
-                shard, own_, hashes, texts = zip(*out, strict=True)
-                name = f"{task}-{block}"
-                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), pa.array([name] * len(out)), pa.array(own_, pa.binary()), pa.array(hashes, pa.binary()), pa.array(texts, pa.binary())], ["shard", "block", "own", "words", "texts"])
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = -(-size // SHARD_BYTES) or 1  # of each length
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts of a block, and its n-grams with their training counts for each shard."""
+        task = TaskContext.get().partitionId()
+        for number, block in enumerate(_joined(batches)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(block.combine_chunks())
+            name = f"{task}-{number}"
+            yield message((task + number) % (ORDER * shards), name, sink.getvalue().to_pybytes(), None, None)
+            grams, learned = Grams(block["text"]), block["trained"].to_numpy().astype(np.uint64)
+            for order in range(1, ORDER + 1):
+                last, key = grams.ending(order)
+                both = np.sort(key << np.uint64(1) | learned[grams.text[last]])
+                key = both >> np.uint64(1)
+                edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+                key, n = key[edge], np.add.reduceat(both & np.uint64(1), edge) if len(edge) else edge
+                cuts = np.searchsorted(key, [np.uint64((s << BITS[order - 1]) // shards) for s in range(1, shards)])
+                for s, (k, c) in enumerate(zip(np.split(key, cuts), np.split(n, cuts), strict=True)):
+                    # Every owner of words is asked, as each adds its part to the size of the training texts.
+                    if len(k) or order == 1:
+                        yield message((order - 1) * shards + s, name, None, _pack(np.diff(k, prepend=np.uint64(0))), _pack(c))
+
+    def message(shard: int, block: str, own: bytes | None, keys: bytes | None, counts: bytes | None) -> pa.RecordBatch:
+        columns = [pa.array([shard], pa.int64()), pa.array([block]), *(pa.array([x], pa.binary()) for x in (own, keys, counts))]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "block", "own", "keys", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        """Count the words of one hash range in the training texts, and sum up log counts by text."""
-        asked = table.filter(pa.compute.is_valid(table["words"]))
-        h = [np.frombuffer(x.as_buffer(), np.uint64) for x in asked["words"]]
-        of = [np.frombuffer(x.as_buffer(), np.uint32) for x in asked["texts"]]
-        learned = np.sort(np.concatenate([x[t & 1 == 1] for x, t in zip(h, of, strict=True)] or [np.zeros(0, np.uint64)]))
-        edge = np.flatnonzero(np.append(True, learned[1:] != learned[:-1])) if len(learned) else np.zeros(0, np.int64)
-        count = np.append(np.diff(np.append(edge, len(learned))), 0)
-        words = EliasFano.of(learned[edge])
-        found = []
-        for x, t in zip(h, of, strict=True):
-            c = count[words.find(x)]
-            text, at = np.unique(t >> 1, return_inverse=True)
-            found.append(np.rec.fromarrays([text, np.bincount(at, np.log10(c + 0.5)), np.bincount(at, c > 0)], dtype="u4,f8,u4").tobytes())
-        mine = table.filter(pa.compute.is_valid(table["own"]))
-        blocks_ = [*mine["block"].to_pylist(), *asked["block"].to_pylist(), ""]
-        return pa.table({"block": blocks_, "own": pa.array([*mine["own"].to_pylist(), *[None] * (len(found) + 1)], pa.binary()), "sums": pa.array([*[None] * len(mine), *found, None], pa.binary()), "distinct": [0] * (len(blocks_) - 1) + [len(edge)]})
-
-    def gather(table: pa.Table) -> pa.Table:
+        """The trie's nodes of one hash range, looked up for every block that asked."""
+        asked = table.filter(pa.compute.is_valid(table["keys"]))
+        keys = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in asked["keys"]]
+        counts = [_unpack(x.as_py()) for x in asked["counts"]]
+        key = np.concatenate([k[c > 0] for k, c in zip(keys, counts, strict=True)] or [np.zeros(0, np.uint64)])
+        n = np.concatenate([c[c > 0] for c in counts] or [np.zeros(0, np.uint64)])
+        order = np.argsort(key)
+        key, n = key[order], n[order]
+        edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        total = np.append(np.add.reduceat(n, edge) if len(edge) else n, np.uint64(0))
+        nodes = SortedKeys(key[edge])
+        found = [_pack(total[nodes.find(k)]) for k in keys]
+        own = table.filter(pa.compute.is_valid(table["own"]))
+        return pa.table({
+            "block": pa.array([*own["block"].to_pylist(), *asked["block"].to_pylist()], pa.string()),
+            "shard": pa.array([*own["shard"].to_pylist(), *asked["shard"].to_pylist()], pa.int64()),
+            "own": pa.array([*own["own"].to_pylist(), *[None] * len(found)], pa.binary()),
+            "counts": pa.array([*[None] * len(own), *found], pa.binary()),
+            "tokens": pa.array([0] * len(own) + [int(total.sum())] * len(found), pa.int64()),
+            "nodes": pa.array([0] * len(own) + [len(edge)] * len(found), pa.int64()),
+        })
+
+    def rate(table: pa.Table) -> pa.Table:
+        """The scores of a block's texts, from the counts of its n-grams."""
         own = pa.ipc.open_stream(next(x for x in table["own"].to_pylist() if x is not None)).read_all()
-        extra, known = np.zeros(len(own)), np.zeros(len(own), np.int64)
-        for x in table["sums"].to_pylist():
-            if x is not None:
-                part = np.frombuffer(x, "u4,f8,u4")
-                extra[part["f0"]] += part["f1"]
-                known[part["f0"]] += part["f2"]
-        return own.append_column("rare", pa.array(extra)).append_column("n_known_rare", pa.array(known))
-
-    asked = rows.mapInArrow(send, "shard long, block string, own binary, words binary, texts binary")
-    answered = saved(asked.groupBy("shard").applyInArrow(answer, "block string, own binary, sums binary, distinct long"))
-    distinct = int((counts[END:] > 0).sum()) + (answered.agg(F.sum("distinct")).first()[0] or 0)
+        answers = sorted((r for r in table.drop_columns(["own"]).to_pylist() if r["counts"] is not None), key=lambda r: r["shard"])
+        words = [r for r in answers if r["shard"] < shards]
+        tokens, distinct = sum(r["tokens"] for r in words), sum(r["nodes"] for r in words)
+        grams = Grams(own["text"])
+        for order in range(1, ORDER + 1):
+            last, key = grams.ending(order)
+            counts = [_unpack(r["counts"]) for r in answers if r["shard"] // shards == order - 1]
+            n = np.zeros(len(grams.text))
+            if len(last):
+                n[last] = np.concatenate(counts)[np.searchsorted(np.unique(key), key)]
+            if order == 1:
+                base = p = (n + 0.5) / (tokens + 0.5 * (distinct + 1))
+                known = n > 0
+            else:
+                # Something follows every word, so a context was seen as often as it was continued.
+                p = p.copy()
+                p[last] = (n[last] + PRIOR * p[last]) / (context[last - 1] + PRIOR)
+            context = n
+        sums = [np.bincount(grams.text, x, len(own)) for x in (known, np.log10(base), np.log10(p))]
+        columns = [own["doc_id"], own["trained"], pa.array(grams.size), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(own), tokens)), pa.array(sums[1]), pa.array(sums[2])]
+        return pa.table(columns, ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = answered.where("block != ''").groupBy("block").applyInArrow(gather, f"doc_id {kind}, trained boolean, n_tokens long, known double, model double, n_known double, n_rare double, rare double, n_known_rare long")
-    total = float(np.log10(n + 0.5 * (distinct + 1)))
-    # The share of rare words, those never seen included, under the word frequencies.
-    class_share = float(np.log10(max(1 - (counts[END:] + 0.5).sum() / (n + 0.5 * (distinct + 1)), 1e-12)))
-    return parts.select(
-        "doc_id", "trained", "n_tokens", (F.col("n_known") + F.col("n_known_rare")).cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("known") + F.col("rare") - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("model") + F.col("rare") - F.col("n_rare") * (total + class_share)).alias("score"),
-    )
+    asked = rows.mapInArrow(ask, "shard long, block string, own binary, keys binary, counts binary")
+    answered = asked.groupBy("shard").applyInArrow(answer, "block string, shard long, own binary, counts binary, tokens long, nodes long")
+    return answered.groupBy("block").applyInArrow(rate, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -1,47 +1,32 @@
-"""A compact n-gram trie: sorted levels in Elias-Fano form, quantised values,
-all in one memory-mapped file.
-
-An n-gram is a node of level n.  Its number within the level, times the size of
-the vocabulary, plus a word, is the key of its child, so that the keys of every
-level only grow and one search finds a word among the children of its context."""
+"""The nodes of a trie in little memory: sorted keys, cut in two as in Elias-Fano coding."""
 
 from __future__ import annotations
 
-import mmap
-import tempfile
-
 import numpy as np
 
 
-class EliasFano:
-    """Growing 64-bit keys without repeats.  The low bytes are stored as they
-    are, the rest as one bit per key and one per step of the high part."""
+class SortedKeys:
+    """Growing 64-bit keys without repeats.  The low bits are stored in whole
+    bytes, the rest as the number of keys below each high part."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, n: int):
-        self.low, self.high, self.n, self.shift = low, high, n, np.uint64(8 * low.shape[1])
-        steps = np.flatnonzero(np.unpackbits(high) == 0)
-        self.starts = np.concatenate([[0], steps - np.arange(len(steps))])  # keys below each high part
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> EliasFano:
+    def __init__(self, keys: np.ndarray):
         n = len(keys)
+        self.first = keys[0] if n else np.uint64(0)
+        keys = keys - self.first
         top = int(keys[-1]) if n else 0
-        size = max(0, (top // max(n, 1)).bit_length() - 1) // 8
-        high = (keys >> np.uint64(8 * size)).astype(np.int64) if size < 8 else np.zeros(n, np.int64)
-        bits = np.zeros(n + (int(high[-1]) if n else 0) + 2, np.uint8)
-        bits[high + np.arange(n)] = 1
-        packed = np.packbits(bits)
-        return cls(np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(n, 8)[:, :size]), packed, n)
+        bits = max(0, (top // max(n, 1)).bit_length() - 1)
+        self.shift, self.mask, self.top = np.uint64(bits), np.uint64((1 << bits) - 1), np.uint64(top)
+        self.low = np.ascontiguousarray((keys & self.mask).astype("<u8").view(np.uint8).reshape(n, 8)[:, : -(-bits // 8)])
+        high = (keys >> self.shift).astype(np.int64)
+        self.starts = np.append(0, np.cumsum(np.bincount(high, minlength=1))).astype(np.uint32)  # keys below each high part
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1: from the first key with its high part on to the first that isn't smaller."""
         out = np.full(len(keys), -1, np.int64)
-        if not self.n:
-            return out
-        high = (keys >> self.shift).astype(np.int64)
-        rows = np.flatnonzero(high < len(self.starts) - 1)
-        at, end = self.starts[high[rows]], self.starts[high[rows] + 1]
-        want = keys[rows] & ((np.uint64(1) << self.shift) - np.uint64(1))
+        rows = np.flatnonzero((keys >= self.first) & (keys - self.first <= self.top)) if len(self.low) else np.zeros(0, np.int64)
+        keys = keys[rows] - self.first
+        high, want = (keys >> self.shift).astype(np.int64), keys & self.mask
+        at, end = self.starts[high].astype(np.int64), self.starts[high + 1].astype(np.int64)
         while len(rows):
             inside = at < end
             rows, at, end, want = rows[inside], at[inside], end[inside], want[inside]
@@ -52,67 +37,3 @@ class EliasFano:
             out[rows[same]] = at[same]
             rows, at, end, want = rows[on], at[on] + 1, end[on], want[on]
         return out
-
-
-class Trie:
-    """Levels 1 to n: keys, and for each node a probability and a back-off
-    weight, both log10 and rounded to 1/1000."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], words: int):
-        """``levels``: n-grams (rows of word numbers, sorted), probabilities, back-off weights."""
-        self.words, parts, self.layout, at = words, [], [], 0
-        known = np.zeros((1, 0), np.int64)
-        for grams, p, back in levels:
-            parent = _rows(known, grams[:, :-1])
-            keys = EliasFano.of((parent * words + grams[:, -1]).astype(np.uint64))
-            for a in (keys.low, keys.high, *(np.round(np.clip(x * -1000, -32000, 32000)).astype("<i2") for x in (p, back))):
-                parts.append(a.tobytes())
-                self.layout.append((at, a.shape, a.dtype.str))
-                at += len(parts[-1])
-            known = grams
-        self.blob: bytes | None = b"".join(parts)
-        self.levels: list | None = None
-
-    def open(self) -> Trie:
-        """Map the levels into memory, from a file without name that ends with the process."""
-        if self.levels is None:
-            with tempfile.TemporaryFile() as f:
-                f.write(self.blob or b"\0")
-                f.flush()
-                view = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-            arrays = [np.frombuffer(view, kind, int(np.prod(shape)), at).reshape(shape) for at, shape, kind in self.layout]
-            self.levels = [(EliasFano(low, high, len(p)), p, back) for low, high, p, back in zip(*[iter(arrays)] * 4, strict=True)]
-        return self
-
-    def log10(self, words: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word after those before it, of which
-        ``room`` belong to its text; the longest known n-gram counts, with the
-        back-off weights of the longer contexts."""
-        n = len(self.levels)
-        out, done = np.zeros(len(words)), np.zeros(len(words), bool)
-        for order in range(n, 0, -1):
-            rows = np.flatnonzero(~done & (room >= order - 1))
-            node = np.zeros(len(rows), np.int64)
-            for level in range(order):
-                keys, p, back = self.levels[level]
-                if level == order - 1:  # the context is known
-                    context = node.copy()
-                word = words[rows - (order - 1 - level)]
-                node = np.where(node >= 0, keys.find((np.maximum(node, 0) * self.words + word).astype(np.uint64)), -1)
-            hit = node >= 0
-            out[rows[hit]] -= p[node[hit]] / 1000
-            done[rows[hit]] = True
-            if order > 1:
-                missed = ~hit & (context >= 0)
-                out[rows[missed]] -= self.levels[order - 2][2][context[missed]] / 1000
-        return out
-
-
-def _rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The place in ``table`` of each of ``rows``; both sorted, and all are there."""
-    if not table.shape[1]:
-        return np.zeros(len(rows), np.int64)
-    both = np.unique(np.concatenate([table, rows]), axis=0, return_inverse=True)[1].ravel()
-    place = np.zeros(len(table) + len(rows), np.int64)
-    place[both[: len(table)]] = np.arange(len(table))
-    return place[both[len(table) :]]

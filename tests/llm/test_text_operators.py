@@ -191,6 +191,25 @@ def test_word_scores_equal_plain_counts(docs):
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+def test_model_scores_equal_plain_counts_of_all_runs(spark):
+    # Made-up texts: 30,000 words that are each rare, and a run of three that occurs twice among them.
+    texts = [" ".join(f"{k}n{i}" for i in range(3000)) for k in range(10)] + ["a calm river", "see a calm river", "a calm sea", None, "river"]
+    tokens = [[*spaced(t), None] for t in texts]
+    counts = collections.Counter(tuple(t[i : i + n]) for t in tokens[:12] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(n for g, n in counts.items() if len(g) == 1)
+    distinct = sum(len(g) == 1 for g in counts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        return (counts[gram] + language_model.PRIOR * chance(gram[1:])) / (counts[gram[:-1]] + language_model.PRIOR)
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = by_id(language_model.score(table, table["doc_id"] < 12))
+    for k, t in enumerate(tokens):
+        assert math.isclose(found[k]["score"], sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))), rel_tol=1e-9)
+
+
 def test_license_phrases_and_notices(docs, empty):
     found = by_id(licenses.scan(docs))
     assert (found[46]["places"], found[46]["phrase_labels"]) == ([5, 0], ["cc-by", "reserved"])
