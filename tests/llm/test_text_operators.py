@@ -210,6 +210,14 @@ def test_model_scores_equal_plain_counts_of_all_runs(spark):
         assert math.isclose(found[k]["score"], sum(math.log10(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))), rel_tol=1e-9)
 
 
+def test_model_scores_do_not_depend_on_the_split(spark):
+    # Made-up texts: "river" is twice as frequent in the first one as in both together.
+    texts = [(k, " ".join(["river"] * (2 - k) + [f"{k}n{i}" for i in range(n)])) for k, n in enumerate((9_900, 19_000))]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartitionByRange(2, "doc_id")
+    apart, together = (by_id(language_model.score(t, t["doc_id"] >= 0)) for t in (table, table.coalesce(1)))
+    assert all(math.isclose(apart[k]["score"], together[k]["score"], rel_tol=1e-12) for k in (0, 1))
+
+
 def test_license_phrases_and_notices(docs, empty):
     found = by_id(licenses.scan(docs))
     assert (found[46]["places"], found[46]["phrase_labels"]) == ([5, 0], ["cc-by", "reserved"])
