@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverline.llm.text_arrays import ALNUM, LOWER, Words, about, add_columns, blocks
+from riverline.llm.text_arrays import ALNUM, LOWER, Words, about_each, add_columns, blocks
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -59,7 +59,7 @@ def _scripts(words: Words) -> np.ndarray:
 
 def train(docs: DataFrame, use: Column, max_rows: int = 20_000) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``, in rows where ``use`` holds
-    and neither is null.  About ``max_rows`` rows serve, chosen by ``doc_id``."""
+    and neither is null.  About ``max_rows`` rows of each language serve, chosen by ``doc_id``."""
     rows = docs.where(use & docs["lang"].isNotNull() & docs["text"].isNotNull()).select("doc_id", "lang", "text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +78,8 @@ def train(docs: DataFrame, use: Column, max_rows: int = 20_000) -> LanguageModel
             at = np.flatnonzero(here)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(here[at])], ["lang", "at", "n"])
 
-    counted = (
-        about(rows, "doc_id", max_rows).select("lang", "text").mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at").agg(F.sum("n").alias("n")).collect()
-    )
+    chosen = about_each(rows, "lang", "doc_id", max_rows).select("lang", "text")
+    counted = chosen.mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at").agg(F.sum("n").alias("n")).collect()
     languages = sorted({r["lang"] for r in counted})
     place = {x: i for i, x in enumerate(languages)}
     table = np.zeros((BUCKETS + 8, len(languages)))

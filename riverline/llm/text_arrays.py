@@ -166,6 +166,14 @@ def about(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(rows[key], F.lit("sample")), F.lit(1 << 30)) < int(bound / n * (1 << 30)))
 
 
+def about_each(rows: DataFrame, group: str, key: str, bound: int) -> DataFrame:
+    """Some ``bound`` of the rows of each value of ``group``, chosen as in
+    ``about``; all rows of a value that has fewer."""
+    share = rows.groupBy(group).agg(F.least(F.lit(1.0), bound / F.count("*")).alias("_share"))
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30))
+    return rows.join(F.broadcast(share), group).where(place < F.col("_share") * (1 << 30)).drop("_share")
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """The rows, computed now and read from the shared checkpoint folder from here on."""
     checkpoint_dir(rows.sparkSession)

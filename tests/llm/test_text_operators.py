@@ -68,6 +68,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, docs, empty):
     assert by_id(language.identify(docs, language.train(empty, fold(empty["doc_id"]) != 0), ["doc_id"]))[0]["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    texts = [(i, sentence(GERMAN if i < 2 else COMMON, i, 30), "de" if i < 2 else "en") for i in range(1000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.train(table, table["doc_id"] >= 0, max_rows=20)
+    assert [r["lang_pred"] for r in language.identify(table, model, ["doc_id"]).orderBy("doc_id").take(3)] == ["de", "de", "en"]
+
+
 def test_secrets_by_pattern_and_redaction(docs, empty):
     found = by_id(secret_scan.scan(docs, secret_scan.train(docs), ["doc_id"]))
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
