@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverline.llm import decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
+from riverline.llm import collocations, decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
 
@@ -100,3 +100,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document: 90 % of three-word runs in common, directly or by way of others."""
     return jaccard_join.near_copies(read(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.collocations(read(spark, root, "documents"))
