@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverline.llm import collocations, decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
+from riverline.llm import additive_quality, collocations, decontamination, jaccard_join, language, language_model, licenses, mixing, quality_rules, secret_scan, token_counts, toxicity
 from riverline.llm.text_arrays import fold
 
 
@@ -105,3 +105,11 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of two and three words in each language."""
     return collocations.collocations(read(spark, root, "documents"))
+
+
+def document_goodness(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of every document to be a good one, learned from labels of four fifths of them."""
+    docs = read(spark, root, "documents")
+    model = additive_quality.train(docs, read(spark, root, "labels"), fold(docs["doc_id"]) != 0)
+    scored = additive_quality.score(docs, model, ["doc_id"])
+    return scored.select("doc_id", (fold(scored["doc_id"]) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
