@@ -22,7 +22,7 @@ from riverline.llm.text_arrays import LOWER, Words, blocks, chained, few_rows, m
 
 BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\f\r"])
 IS_WORD = ~(BREAKS | np.isin(np.arange(256), [ord(" "), ord("\t")]))
-PENDING = 8_000_000  # phrases that a task holds before it adds them up and hands them on
+PENDING = 4_000_000  # phrases that a task holds before it adds them up and hands them on, an eighth with their words
 PART_MASS = 32_000_000  # occurrences dealt to one part, about
 FILTER_BITS = 27  # survivors are known by a bit each in 16 MB, whatever their number
 UNKNOWN = "und"
@@ -114,16 +114,18 @@ def frequent_filter(docs: DataFrame, threshold: int, longest: int) -> np.ndarray
     # A word takes two bytes at least with what parts it from the next.
     parts = 1 << max(0, min(FILTER_BITS - 3, int(np.ceil(np.log2(max(size * longest / 2 / PART_MASS, 1))))))
 
-    def dealt(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(pending))
+    def dealt(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(pending)
+        pending.clear()
+        keys.sort()
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        counts, keys = np.diff(np.append(starts, len(keys))), keys[starts]
-        cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(parts + 1) * ((1 << 32) // parts)).astype(np.uint64))
-        out = []
-        for part in np.flatnonzero(np.diff(cuts)):
-            k, n = keys[cuts[part] : cuts[part + 1]], counts[cuts[part] : cuts[part + 1]]
-            out.append((int(part), k[n == 1].tobytes(), k[n > 1].tobytes(), n[n > 1].astype(np.uint32).tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64(), *[pa.binary()] * 3], strict=True)], ["part", "once", "often", "counts"])
+        counts = np.diff(np.append(starts, len(keys))).astype(np.uint32)
+        keys = keys[starts]
+        cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)) if parts > 1 else []
+        for part, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts), strict=True)):
+            if len(k):
+                made = [k[n == 1].tobytes(), k[n > 1].tobytes(), n[n > 1].tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([part]), *[pa.array([x], pa.binary()) for x in made]], ["part", "once", "often", "counts"])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n = [], 0
@@ -132,10 +134,10 @@ def frequent_filter(docs: DataFrame, threshold: int, longest: int) -> np.ndarray
                 pending.append(Phrases(block.column(0), block.column(1), longest).joined()[2])
                 n += len(pending[-1])
                 if n >= PENDING:
-                    yield dealt(pending)
-                    pending, n = [], 0
+                    yield from dealt(pending)
+                    n = 0
         if n:
-            yield dealt(pending)
+            yield from dealt(pending)
 
     def summarise(key: tuple, table: pa.Table) -> pa.Table:
         blobs = [[np.frombuffer(x.as_buffer(), t) for x in table.column(c)] for c, t in (("once", np.uint64), ("often", np.uint64), ("counts", np.uint32))]
@@ -167,13 +169,16 @@ def count_frequent(docs: DataFrame, threshold: int = 10, longest: int = 3) -> Da
     of size 0 with the number of words of each language."""
     known = docs.sparkSession.sparkContext.broadcast(frequent_filter(docs, threshold, longest))
 
-    def added(pending: list[pa.Table]) -> pa.RecordBatch:
-        rows = pa.concat_tables(pending).combine_chunks()
+    def added(pending: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_tables(pending)
+        pending.clear()
         key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
         order = np.argsort(key, kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
-        one = rows.select(["lang", "size", "phrase"]).take(pa.array(order[starts]))
-        return one.append_column("n", pa.array(np.add.reduceat(n[order], starts))).combine_chunks().to_batches()[0]
+        total, rows = np.add.reduceat(n[order], starts), rows.select(["lang", "size", "phrase"])
+        for i in range(0, len(starts), 20_000):
+            one = rows.take(pa.array(order[starts[i : i + 20_000]]))
+            yield one.append_column("n", pa.array(total[i : i + 20_000])).combine_chunks().to_batches()[0]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, pending, n = known.value, [], 0
@@ -190,11 +195,11 @@ def count_frequent(docs: DataFrame, threshold: int = 10, longest: int = 3) -> Da
                 yield pa.RecordBatch.from_arrays([of, pa.array(np.zeros(len(of), np.int32)), pa.array([""] * len(of), pa.string()), pa.array(words)], ["lang", "size", "phrase", "n"])
                 pending.append(pa.table({"key": key, "lang": of.take(pa.array(phrases.lang[phrases.text[first]])), "size": size.astype(np.int32), "phrase": phrases.written(first, size), "n": counts}))
                 n += len(key)
-                if n >= PENDING // 4:
-                    yield added(pending)
-                    pending, n = [], 0
+                if n >= PENDING // 8:
+                    yield from added(pending)
+                    n = 0
         if n:
-            yield added(pending)
+            yield from added(pending)
 
     rows = _rows(docs).mapInArrow(count, "lang string, size int, phrase string, n long")
     return rows.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("size") == 0))
