@@ -10,6 +10,8 @@ metres and are rounded to FLOAT, as the feed has always stored them.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def filter_missing_measurement(lines: DataFrame, min_fields: int = MIN_READING_F
     return lines.filter(F.size(split_fields(F.col("line"))) >= min_fields)
 
 
+def clock(now: datetime | None, ingest_ts: str = "ingest_ts") -> Column:
+    """The instant that a reading's age counts against: ``now``, or its arrival."""
+    return F.col(ingest_ts) if now is None else F.lit(now).cast("timestamp")
+
+
 def stale(record_time: Column, ingest_ts: Column, zone: str, max_age_hours: int) -> Column:
     """True when a reading is older than ``max_age_hours`` against the wall
     clock (in ``zone``) at its arrival.  Exactly that old, or in the future, is
@@ -61,11 +68,12 @@ def filter_fresh(
     max_age_hours: int = 8,
     record_time: str = "record_time",
     ingest_ts: str = "ingest_ts",
+    now: datetime | None = None,
 ) -> DataFrame:
     """Keep readings with a time that is no more than ``max_age_hours`` older
-    than the wall clock at arrival."""
+    than the wall clock at arrival, or at the instant ``now`` if given."""
     rt = F.col(record_time)
-    return readings.filter(rt.isNotNull() & ~stale(rt, F.col(ingest_ts), zone, max_age_hours))
+    return readings.filter(rt.isNotNull() & ~stale(rt, clock(now, ingest_ts), zone, max_age_hours))
 
 
 def parse_station_attributes(lines: DataFrame) -> DataFrame:

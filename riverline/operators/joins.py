@@ -15,7 +15,9 @@ keys are split by adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +53,22 @@ def join_latest(
 ) -> DataFrame:
     """Many-to-one equi-join of readings to a table holding one row per key."""
     return readings.join(latest, F.col(reading_key) == F.col(table_key), how)
+
+
+def join_next(
+    readings: DataFrame,
+    versions: DataFrame,
+    reading_key: str,
+    version_key: str,
+    reading_ts: str = "ingest_ts",
+    order: Sequence[str] = ("station_ts", "station_partition", "station_offset"),
+) -> DataFrame:
+    """Inner join of each reading to the first version of its key in ``order`` that arrived
+    after ``reading_ts`` (the first column of ``order`` is the arrival time).
+
+    Every version is the next one for the readings since the version before it, so this too
+    is an equi-join with a range.  Column names must differ between the two sides."""
+    ts = order[0]
+    since = versions.withColumn("__since", F.lag(ts).over(Window.partitionBy(version_key).orderBy(*order)))
+    waiting = (F.col(reading_ts) < F.col(ts)) & (F.col("__since").isNull() | (F.col("__since") <= F.col(reading_ts)))
+    return readings.join(since, (F.col(reading_key) == F.col(version_key)) & waiting).drop("__since")

@@ -7,6 +7,7 @@ name).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,8 @@ def points_both(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT
 
     gp = gauge.run_feed(spark, root, work_path(spark, "gauge-feed"), settings)
     lp = level.run_feed(spark, root, work_path(spark, "level-feed"), settings)
-    g = read_keyed(spark, gp["points"], gauge.POINT_COLUMNS).withColumn("feed", F.lit(GAUGE))
-    lv = read_keyed(spark, lp["points"], level.POINT_COLUMNS).withColumn("feed", F.lit(LEVEL))
+    g = read_keyed(spark, gp["points"], gauge.POINT_COLUMNS, gauge.POINT_TABLE).withColumn("feed", F.lit(GAUGE))
+    lv = read_keyed(spark, lp["points"], level.POINT_COLUMNS, level.POINT_TABLE).withColumn("feed", F.lit(LEVEL))
     return g.unionByName(lv, allowMissingColumns=True)
 
 
@@ -73,6 +74,15 @@ def all_feeds_points(spark: SparkSession, root: str) -> DataFrame:
     return points_both(spark, root).select(*COMBINED_POINT_COLUMNS)
 
 
+DEFAULT_START = datetime(2026, 10, 20, 0, 0, 0, tzinfo=timezone.utc)
+
+
+def fresh_points_at(spark: SparkSession, root: str, now: datetime = DEFAULT_START) -> DataFrame:
+    """Both feeds run over the retained logs as if started at ``now``: later records don't
+    exist yet, and a reading is stale by its age then, not at its arrival."""
+    return points_both(spark, root, replace(DEFAULT, now=now)).select(*COMBINED_POINT_COLUMNS)
+
+
 def rejects_both(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> DataFrame:
     """Reject logs of both feeds: ``feed, station, reject_reason, ingest_ts,
     partition, offset, pos``; the station is the key (delimited feed) or the

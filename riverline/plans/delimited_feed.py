@@ -22,6 +22,7 @@ from riverline.operators.dedup import dedup_first_arrival, dedup_time_window
 from riverline.operators.delimited import (
     MIN_READING_FIELDS,
     THRESHOLDS,
+    clock,
     locate_stations,
     stale,
 )
@@ -40,6 +41,7 @@ from riverline.settings import DEFAULT, GAUGE, FeedSettings
 from riverline.sources.logs import (
     GAUGE_LINES,
     GAUGE_STATIONS,
+    arrived_by,
     decode_envelope,
     distinct_records,
     read_topic,
@@ -50,6 +52,11 @@ POINT_COLUMNS = [
     *THRESHOLDS,
     "lon", "lat", "ingest_ts",
 ]
+POINT_SCHEMA = (
+    "name STRING, record_time TIMESTAMP_NTZ, measurement DOUBLE, mnw FLOAT, mhw FLOAT, "
+    "average FLOAT, level1 FLOAT, level2 FLOAT, level3 FLOAT, lon DOUBLE, lat DOUBLE, ingest_ts TIMESTAMP"
+)
+POINT_TABLE = f"key STRING, {POINT_SCHEMA}"
 STAGED_COLUMNS = POINT_COLUMNS + ["partition", "offset"]
 IDENTITY = ["name", "record_time"]
 ARRIVAL = ["ingest_ts", "partition", "offset"]
@@ -112,7 +119,7 @@ def versions_from_lines(keyed: DataFrame, settings: FeedSettings = DEFAULT) -> D
 
 def check_readings(readings: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
     """Name the first failing check of each joined reading (null when valid)."""
-    is_stale = stale(F.col("record_time"), F.col("ingest_ts"), settings.local_zone, settings.max_age_hours)
+    is_stale = stale(F.col("record_time"), clock(settings.now), settings.local_zone, settings.max_age_hours)
     reason = (
         F.when(~F.col("envelope_ok"), "bad_envelope")
         .when(F.col("station_key").isNull(), "no_station")
@@ -195,15 +202,15 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
 # Jobs over a folder of topic tables.
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_topic(spark, root, GAUGE_LINES), read_topic(spark, root, GAUGE_STATIONS)
+def _inputs(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    return tuple(arrived_by(read_topic(spark, root, t), settings.now) for t in (GAUGE_LINES, GAUGE_STATIONS))
 
 
 def checked_table(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> DataFrame:
     """``checked_readings`` written once to the work folder and read back."""
     from riverline.session import materialize
 
-    lines, stations = _inputs(spark, root)
+    lines, stations = _inputs(spark, root, settings)
     return materialize(checked_readings(lines, stations, settings), "gauge-checked")
 
 
@@ -405,13 +412,7 @@ def delimited_feed_points(spark: SparkSession, root: str) -> DataFrame:
     from riverline.sources.sinks import read_keyed
 
     paths = run_feed(spark, root, work_path(spark, "gauge-feed"))
-    return read_keyed(spark, paths["points"], POINT_COLUMNS)
-
-
-POINT_SCHEMA = (
-    "name STRING, record_time TIMESTAMP_NTZ, measurement DOUBLE, mnw FLOAT, mhw FLOAT, "
-    "average FLOAT, level1 FLOAT, level2 FLOAT, level3 FLOAT, lon DOUBLE, lat DOUBLE, ingest_ts TIMESTAMP"
-)
+    return read_keyed(spark, paths["points"], POINT_COLUMNS, POINT_TABLE)
 
 
 def sink_keyed_records(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riverline.functions import jsonf
 from riverline.operators.changelog import changelog_latest, version_intervals
 from riverline.operators.dedup import dedup_time_window
-from riverline.operators.delimited import stale
+from riverline.operators.delimited import clock, stale
 from riverline.operators.joins import join_asof
 from riverline.operators.json_feed import (
     batch_ok,
@@ -33,6 +33,7 @@ from riverline.settings import DEFAULT, FeedSettings
 from riverline.sources.logs import (
     LEVEL_BATCHES,
     LEVEL_STATIONS,
+    arrived_by,
     decode_envelope,
     distinct_records,
     read_topic,
@@ -43,6 +44,11 @@ POINT_COLUMNS = [
     "key", "name", "record_time", "measurement", "station_id",
     "uuid", "number", "agency", "km", "lon", "lat", "water", "ingest_ts",
 ]
+POINT_SCHEMA = (
+    "name STRING, record_time TIMESTAMP_NTZ, measurement DOUBLE, station_id STRING, uuid STRING, number STRING, "
+    "agency STRING, km DOUBLE, lon DOUBLE, lat DOUBLE, water STRING, ingest_ts TIMESTAMP"
+)
+POINT_TABLE = f"key STRING, {POINT_SCHEMA}"
 STAGED_COLUMNS = POINT_COLUMNS + ["partition", "offset", "pos"]
 OVERLAY_COLUMNS = [
     "partition", "offset", "pos", "station_id", *RECORD_COLUMNS, "record_time", "measurement",
@@ -123,7 +129,7 @@ def versions_from_records(recs: DataFrame) -> DataFrame:
 
 
 def check_elements(joined: DataFrame, settings: FeedSettings = DEFAULT) -> DataFrame:
-    is_stale = stale(F.col("record_time"), F.col("ingest_ts"), settings.local_zone, settings.max_age_hours)
+    is_stale = stale(F.col("record_time"), clock(settings.now), settings.local_zone, settings.max_age_hours)
     reason = (
         F.when(F.col("station_key").isNull() | F.col("station_deleted"), "no_station")
         .when(~F.col("json_ok"), "bad_json")
@@ -202,14 +208,14 @@ def dedup_points(staged: DataFrame, settings: FeedSettings = DEFAULT) -> DataFra
 # Jobs over a folder of topic tables.
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_topic(spark, root, LEVEL_BATCHES), read_topic(spark, root, LEVEL_STATIONS)
+def _inputs(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    return tuple(arrived_by(read_topic(spark, root, t), settings.now) for t in (LEVEL_BATCHES, LEVEL_STATIONS))
 
 
 def checked_table(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> DataFrame:
     from riverline.session import materialize
 
-    batches, stations = _inputs(spark, root)
+    batches, stations = _inputs(spark, root, settings)
     return materialize(checked_elements(batches, stations, settings), "level-checked")
 
 
@@ -294,7 +300,7 @@ def json_feed_points(spark: SparkSession, root: str) -> DataFrame:
     from riverline.sources.sinks import read_keyed
 
     paths = run_feed(spark, root, work_path(spark, "level-feed"))
-    return read_keyed(spark, paths["points"], POINT_COLUMNS)
+    return read_keyed(spark, paths["points"], POINT_COLUMNS, POINT_TABLE)
 
 
 def changelog_latest_level_stations(spark: SparkSession, root: str) -> DataFrame:

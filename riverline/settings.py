@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,8 @@ class FeedSettings:
     dedup_after_h    ... or up to this long after it
     retention_h      how long streaming dedup remembers kept points (None: forever)
     utm_zone         UTM zone (northern hemisphere) of the station coordinates
+    now              run as if started at this instant: later records don't exist yet, and
+                     freshness counts against it (None: against each reading's arrival)
     """
 
     frame_chars: int = 6
@@ -25,6 +28,7 @@ class FeedSettings:
     dedup_after_h: int = 24
     retention_h: int | None = 48
     utm_zone: int = 32
+    now: datetime | None = None
 
 
 DEFAULT = FeedSettings()

@@ -8,6 +8,8 @@ overlap); ``(topic, partition, offset)`` names one record.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,11 @@ def read_topic(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_log(spark, table_path(root, name))
 
 
+def arrived_by(records: DataFrame, now: datetime | None) -> DataFrame:
+    """The log records that had arrived at the instant ``now``; all if it is None."""
+    return records if now is None else records.where(F.col("timestamp") <= F.lit(now).cast("timestamp"))
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: exact repeats of ``(topic, partition, offset)`` count once.
 

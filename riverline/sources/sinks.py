@@ -19,6 +19,11 @@ LOG_PARTITION = "log_partition"
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def keyed_partition(key: str, n_partitions: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_partitions)).cast("int")
 
@@ -50,9 +55,10 @@ def write_keyed(
     )
 
 
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a keyed table back; ``columns`` selects and orders the columns."""
-    df = spark.read.parquet(path)
+def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: str | None = None) -> DataFrame:
+    """Read a keyed table back; ``columns`` selects and orders the columns.  A table that may
+    be empty needs its ``schema``, as it then has no file to tell it."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 
@@ -70,6 +76,23 @@ def check_written(written: DataFrame, read: DataFrame) -> DataFrame:
     return read
 
 
+def read_log_topic(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Everything in a log topic that was written with these options: ``key`` and ``value`` as text."""
+    if fmt == "kafka":
+        options = options | {"subscribe": options["topic"], "startingOffsets": "earliest", "endingOffsets": "latest"}
+    elif not path_exists(spark, options["path"]):
+        return spark.createDataFrame([], "key STRING, value STRING")
+    return spark.read.format(fmt).options(**options).load().select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def send_to_topic(rows: DataFrame, fmt: str, options: dict[str, str], retry: bool) -> None:
+    """Append ``key`` and ``value`` rows to a log topic.  A log can't take back what a failed
+    attempt has sent: with ``retry``, rows that are in the topic already are not sent again."""
+    if retry:
+        rows = rows.join(read_log_topic(rows.sparkSession, fmt, options), ["key", "value"], "left_anti")
+    rows.write.format(fmt).mode("append").options(**options).save()
+
+
 def encode_json(df: DataFrame, key: str = "key", timestamp_ntz_format: str = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]") -> DataFrame:
     """``key`` plus one JSON text (``value``) holding every other column.
 

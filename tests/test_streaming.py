@@ -53,3 +53,21 @@ def test_staged_points_late_and_repeated(spark, tmp_path):
         feeds.start(feeds.log_stream(spark, source), cfg, str(tmp_path / "checkpoint")).awaitTermination()
     kept = feeds.deduplicated_points(spark, out)
     assert sorted(r["offset"] for r in kept.select(F.col("offset")).collect()) == [0, 1, 3]
+
+
+def test_a_repeated_batch_is_not_delivered_twice(spark, tmp_path):
+    """A job that failed after sending a batch to the log runs that batch again."""
+    source, sink, checkpoint = str(tmp_path / "log"), str(tmp_path / "topic"), tmp_path / "checkpoint"
+    cfg = feeds.StreamConfig(str(tmp_path / "out"), feeds=(GAUGE,), deliver={GAUGE: {"path": sink}}, deliver_format="parquet")
+    log_rows(spark, "gauge_stations", [(None, "######Alpha;x;;;;;;;x;405000;5757000", 0, at(0))]).write.mode("append").parquet(source)
+    lines = [(None, f"######Alpha;2018-07-16 12:0{i}:00;x;{level}", i, at(i + 1)) for i, level in enumerate(["1", "NaN", "3.25"])]
+    for piece in (lines[:2], lines[2:]):
+        log_rows(spark, "gauge_lines", piece).coalesce(1).write.mode("append").parquet(source)
+        feeds.start(feeds.log_stream(spark, source), cfg, str(checkpoint)).awaitTermination()
+        last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        for written in (last, last.with_name(f".{last.name}.crc")):
+            written.unlink(missing_ok=True)
+        feeds.start(feeds.log_stream(spark, source), cfg, str(checkpoint)).awaitTermination()
+    sent = feeds.delivered_points(spark, cfg, GAUGE)
+    assert sorted(str(r["measurement"]) for r in sent.collect()) == ["1.0", "3.25", "nan"]
+    assert sent.exceptAll(feeds.feed_points(spark, cfg.out_dir, GAUGE)).isEmpty()
