@@ -79,21 +79,3 @@ def utm_to_wgs84(
         .withColumn(lat, F.degrees(chi + sum(lat_terms[1:], lat_terms[0])))
     )
     return out.drop(*tmp)
-
-
-def utm_to_wgs84_point(easting: float, northing: float, zone: int = 32) -> tuple[float, float]:
-    """The same conversion for one point, in plain Python (for checks)."""
-    big_a, beta, delta = _series(WGS84_F)
-    scale = UTM_K0 * big_a
-    xi = (northing - UTM_FALSE_NORTHING_NORTH) / scale
-    eta = (easting - UTM_FALSE_EASTING) / scale
-    xi1 = xi - sum(beta[j] * math.sin(2 * (j + 1) * xi) * math.cosh(2 * (j + 1) * eta) for j in range(4))
-    eta1 = eta - sum(beta[j] * math.cos(2 * (j + 1) * xi) * math.sinh(2 * (j + 1) * eta) for j in range(4))
-    chi = math.asin(math.sin(xi1) / math.cosh(eta1))
-    lat = chi + sum(delta[j] * math.sin(2 * (j + 1) * chi) for j in range(4))
-    lon = math.radians(central_meridian(zone)) + math.atan2(math.sinh(eta1), math.cos(xi1))
-    return math.degrees(lon), math.degrees(lat)
-
-
-def to_double(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("double")

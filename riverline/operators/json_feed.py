@@ -60,7 +60,7 @@ def explode_json_batches(records: DataFrame, frame_chars: int = 6) -> DataFrame:
         "offset",
         F.col("pos").cast("int").alias("pos"),
         "station_id",
-        F.regexp_replace(F.col("piece"), r"\]$", "").alias("element"),
+        F.regexp_replace(F.col("piece"), r"\]\z", "").alias("element"),
         "ingest_ts",
     )
 

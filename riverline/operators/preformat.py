@@ -57,10 +57,3 @@ def key_station_lines(records: DataFrame, frame_chars: int = 6) -> DataFrame:
     return records.filter(envelope_ok(F.col("value"), frame_chars)).select(
         line_key(line).alias("key"), line.alias("line"), "ingest_ts", "partition", "offset"
     )
-
-
-def preformat_lines(readings: DataFrame, stations: DataFrame, frame_chars: int = 6) -> DataFrame:
-    """Both kinds of keyed lines in one table with a ``kind`` column."""
-    r = key_measurement_lines(readings, frame_chars).withColumn("kind", F.lit("reading"))
-    s = key_station_lines(stations, frame_chars).withColumn("kind", F.lit("station"))
-    return r.unionByName(s).select("kind", *KEYED_COLUMNS)

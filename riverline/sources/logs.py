@@ -48,14 +48,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of log-export files as a stream with the fixed envelope schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_topic(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_log(spark, table_path(root, name))
 
