@@ -114,14 +114,14 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: int) -> np.ndarray
     active = np.searchsorted(-n, -np.arange(int(n.max(initial=0))), side="left")
     value = np.zeros((len(n), scores.shape[1]), np.int64)
     changed = np.zeros(scores.shape, bool)
-    source = np.zeros(len(scores), np.int8)
+    source = np.zeros(len(scores), np.int16)
     for t, a in enumerate(active):
         at, before = base[:a] + t, value[:a]
         top = before.max(1)[:, None] - penalty
         source[at] = before.argmax(1)
         changed[at] = before < top
         value[:a] = np.maximum(before, top) + scores[at]
-    state, labels = value.argmax(1), np.zeros(len(scores), np.int8)
+    state, labels = value.argmax(1), np.zeros(len(scores), np.int16)
     for t in range(len(active) - 1, -1, -1):
         a = active[t]
         at, now = base[:a] + t, state[:a]

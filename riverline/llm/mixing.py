@@ -25,12 +25,12 @@ BLOCKS = 1 << 14
 class Recipe:
     """``weights`` go to the sources by code point, a null source last, again and
     again; the mix holds ``share`` times all words, and ``most`` times those of a
-    source at most."""
+    source at most.  A shard gets about ``shard_words`` words; there are ``BLOCKS`` shards at most."""
 
     weights: tuple[float, ...] = (3, 1, 2)
     share: float = 1.5
     most: float = 2.0
-    shards: int = 64
+    shard_words: int = 2_000_000
     seed: int = 11
 
 
@@ -64,14 +64,26 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(half, left, rng), split_quotas(quotas - half, shards - left, rng)])
 
 
+def _fitting(sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks to take so that they hold ``words`` together: in order, each that still
+    fits, and of the smallest one left over the words (second result) that are then missing."""
+    taken, part = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    for i, size in enumerate(sizes.tolist()):
+        if size <= words:
+            taken[i], words = 1, words - size
+    if words and not taken.all():
+        part[np.where(taken == 0, sizes, np.iinfo(np.int64).max).argmin()] = words
+    return taken, part
+
+
 def _block(count) -> F.Column:
     return F.pmod(F.xxhash64("doc_id", "size"), count)
 
 
 def plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """The draws of every block: ``source``, ``blocks`` (of the source), ``block``,
-    ``source_size``, ``target``, ``copies`` taken whole, ``part`` (words of one
-    more copy, null if none) and ``shards`` (one for each copy, the part last).
+    ``source_size``, ``target``, ``copies`` of all its documents, ``part`` (words to take
+    once more, null if none) and ``shards`` (one for each copy, the part last).
 
     The driver sees a row per source and one per block; there are about
     ``BLOCKS`` blocks and one more per source, however many documents."""
@@ -92,10 +104,11 @@ def plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         blocks = np.array(sorted(held.get(r["source"], {}).items()), np.int64).reshape(-1, 2)
         blocks = blocks[rng.permutation(len(blocks))]
         copies, rest = divmod(round(goal), r["n"]) if r["n"] else (0, 0)
-        before = np.cumsum(blocks[:, 1]) - blocks[:, 1]
-        draws.append((blocks, copies + (before + blocks[:, 1] <= rest), np.where((before < rest) & (before + blocks[:, 1] > rest), rest - before, 0)))
+        more, part = _fitting(blocks[:, 1], rest)
+        draws.append((blocks, copies + more, part))
     per_source = np.array([int((whole + (part > 0)).sum()) for _, whole, part in draws], np.int64)
-    shares = split_quotas(per_source, recipe.shards, rng) if len(draws) else np.zeros((1, 0), int)
+    shards = int(min(max(target.sum() / recipe.shard_words, 1), BLOCKS))
+    shares = split_quotas(per_source, shards, rng) if len(draws) else np.zeros((1, 0), int)
     rows = []
     for k, (r, goal, (blocks, whole, part)) in enumerate(zip(totals, target, draws, strict=True)):
         dealt = rng.permutation(np.repeat(np.arange(len(shares)), shares[:, k]))
@@ -110,19 +123,20 @@ def plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
 def draw(sized: DataFrame, planned: DataFrame) -> DataFrame:
     """Every row of ``sized`` (``doc_id``, ``source``, ``size``, any others) with
     the plan's ``source_size``, ``target``, ``copies`` and ``shards``, ``rest``
-    (words of the last, partial copy) and ``taken`` (words in all).
+    (its size if it is taken once more, else 0) and ``taken`` (words in all).
 
-    Within a block that is taken in part, documents come in the order of a hash
-    until its words are used up; at most one document of a source is cut.  Rows
-    without source form a source of their own.  Runs with the same seed agree."""
+    Of a block that is taken in part, the shortest documents come first until its words
+    are used up; the last one is taken if at least half of it fits.
+    Documents are never cut.  Rows without source form a source of their own.  Runs
+    with the same seed agree."""
     known = planned.groupBy(F.col("source").alias("of")).agg(F.max("blocks").alias("blocks"))
     own = sized.join(F.broadcast(known), sized["source"].eqNullSafe(known["of"])).withColumn("block", _block(F.col("blocks"))).drop("of", "blocks")
     draws = planned.select(F.col("source").alias("of"), F.col("block").alias("of_block"), "source_size", "target", "copies", "part", "shards")
     # The plan has about BLOCKS rows, whatever the size of the corpus.
     joined = own.join(F.broadcast(draws), own["source"].eqNullSafe(draws["of"]) & (own["block"] == draws["of_block"])).drop("of", "of_block")
-    order = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source", "block").orderBy("size", F.xxhash64("doc_id", F.lit("order")), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(order), F.lit(0))
-    cut = joined.where("part is not null").withColumn("rest", F.greatest(F.lit(0), F.least("size", F.col("part") - before)))
+    cut = joined.where("part is not null").withColumn("rest", F.when((before < F.col("part")) & (2 * (F.col("part") - before) >= F.col("size")), F.col("size")).otherwise(0))
     rows = joined.where("part is null").withColumn("rest", F.lit(0).cast("long")).unionByName(cut)
     return rows.withColumn("taken", F.col("size") * F.col("copies") + F.col("rest")).drop("part", "block")
 
@@ -130,13 +144,11 @@ def draw(sized: DataFrame, planned: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: the columns of ``docs`` once for each copy taken, with
     ``mix_shard`` and ``mix_copy``, each shard in one partition and shuffled.
-    A document taken in part keeps its first words, single spaces between them."""
-    names = docs.columns
+    Columns of these names in ``docs``, as in a mix of a mix, are replaced."""
+    names = [c for c in docs.columns if c not in ("mix_shard", "mix_copy")]
     packed = with_sizes(docs.select(F.struct(*names).alias("row"), "doc_id", "text", F.col("source").cast("string").alias("source")), ["row", "doc_id", "source"])
-    drawn = draw(packed, plan(packed.select("doc_id", "source", "size"), recipe))
-    copies = drawn.select("row", "size", "copies", "rest", F.posexplode("shards").alias("mix_copy", "mix_shard")).where("mix_copy < copies or rest > 0")
-    words = F.split(F.regexp_replace(F.col("row.text"), r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
-    text = F.when((F.col("mix_copy") < F.col("copies")) | (F.col("rest") == F.col("size")), F.col("row.text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("rest").cast("int")), " "))
-    columns = [text.alias(c) if c == "text" else F.length(text).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"row.`{c}`") for c in names]
-    out = copies.select(*columns, "mix_shard", "mix_copy")
-    return out.repartition(recipe.shards, "mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_copy", F.lit(recipe.seed)))
+    planned = plan(packed.select("doc_id", "source", "size"), recipe)
+    copies = draw(packed, planned).select("row", "copies", "rest", F.posexplode("shards").alias("mix_copy", "mix_shard")).where("mix_copy < copies or rest > 0")
+    out = copies.select("row.*", "mix_shard", "mix_copy")
+    shards = (planned.agg(F.max(F.array_max("shards"))).first()[0] or 0) + 1
+    return out.repartitionById(shards, "mix_shard").sortWithinPartitions(F.xxhash64("doc_id", "mix_copy", F.lit(recipe.seed)))

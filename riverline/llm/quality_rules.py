@@ -144,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> list[Ru
     """Rules from about ``max_rows`` labelled documents (``labels.quality``, 0 for
     bad, 1 for good), chosen by ``doc_id``.  No labels, no rules."""
     marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = statistics(docs.join(F.broadcast(about(marked, "doc_id", max_rows)), "doc_id"), ["doc_id", "quality"]).select("doc_id", "quality", *ratios()).collect()
+    rows = statistics(docs.select("doc_id", "text").join(F.broadcast(about(marked, "doc_id", max_rows)), "doc_id"), ["doc_id", "quality"]).select("doc_id", "quality", *ratios()).collect()
     rows.sort()
     return learn(np.array([r[2:] for r in rows], float).reshape(-1, len(RATIOS)), np.array([r[1] == 0 for r in rows], bool))
 

@@ -139,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, languages: LanguageMo
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(each, pa.binary()), pa.array(_language(words, languages))], ["doc_id", "toxic", "words", "language"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.where(use).join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(hashes, f"doc_id {kind}, toxic int, words binary, language long").collect()
+    rows = docs.where(use).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(hashes, f"doc_id {kind}, toxic int, words binary, language long").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["words"]))
     rng, wide = np.random.default_rng(seed), len(WIDTHS) * FILTERS
     net = Network(

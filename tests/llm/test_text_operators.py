@@ -167,7 +167,9 @@ def test_mix_reaches_its_targets(docs, empty):
     for r in rows:
         taken[r["source"]] += r["taken"]
         target[r["source"]] = r["target"]
-    assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
+    # Texts are taken whole: what is missing is at most half of one that was left out.
+    left_out = {s: [r["size"] for r in rows if r["source"] == s and r["taken"] < 2 * r["size"]] for s in target}
+    assert all(abs(taken[s] - t) <= 1 + max([0, *left_out[s]]) / 2 for s, t in target.items())
     assert math.isclose(sum(target.values()), 1.5 * sum(r["size"] for r in rows))
     mixed = mixing.mix(docs).collect()
     assert sum(len(spaced(r["text"])) for r in mixed) == sum(taken.values())
