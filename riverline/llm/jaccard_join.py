@@ -5,10 +5,12 @@ cut into more segments than that, so that in some segment the two must agree, or
 differ by one element where the segment also counts with one element left out.
 Segments are counted so by size band, whichever costs less.
 
-Sets that share a segment form a bucket.  Instead of all its pairs, each member
+Sets that share a segment form a group.  Instead of all its pairs, each member
 is compared with one pivot.  Two members that are not both linked to the pivot
-can only be linked if their differences from the pivot overlap, so these small
-differences are joined on a few of their elements.  No bucket is ever held by one task."""
+can only be linked if their differences from the pivot overlap: members with a
+difference in common form a smaller group with a pivot of its own, and so on; in
+groups of up to a few hundred members, those are paired that may still be linked.
+No group is ever held by one task."""
 
 from __future__ import annotations
 
@@ -16,16 +18,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from riverline.llm.components import components
-from riverline.llm.text_arrays import Words, add_columns, chained, mix, saved
+from riverline.llm.text_arrays import Words, add_columns, chained, few_rows, mix, saved
 
 BAND = 1.5
 RISK, CHECK = 0.8, 10.0  # chance that a look-alike keeps an element, and the cost of comparing it
-COMMON = 32  # differences from a pivot that many of its members share and that are looked at last
+SMALL = 512  # up to so many members are paired by their differences rather than given a pivot
+PENDING = 1_000_000  # signatures that a task holds before it hands them on
+PART_BYTES = 32 << 20  # text whose signatures meet in one part, about
 BROADCAST_ROWS = 100_000  # ids of 8 bytes: under a megabyte
 
 
@@ -67,6 +73,16 @@ class Bands:
         """How many elements two linked sets may have alone, by the sum of their sizes."""
         return both * (self.whole - self.least) // (self.whole + self.least)
 
+    def most_apart(self, size: int | np.ndarray) -> int | np.ndarray:
+        """How many elements a set of this size and any set linked to it may have alone."""
+        return self.differ(size + size * self.whole // self.least)
+
+    def sampled(self, value: np.ndarray) -> np.ndarray:
+        """The same share of elements in every set: enough for a set of its own kind to have
+        more elements that no other has than ``most_apart`` allows."""
+        share = 1.6 * (self.whole - self.least) / self.least
+        return mix(value ^ np.uint64(0x7F4A7C15)) <= np.uint64(int(min(1.0, share) * 2**64) - 1)
+
     def allocate(self, high: int) -> tuple[int, int]:
         differ = int(self.differ(2 * high))
         loose = np.arange((differ + 1) // 2 + 1)
@@ -109,91 +125,216 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands, differences: bool) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``, the ``size`` of ``a``, the number ``n`` of
-    elements in only one of the two and, if asked for, the first of these: ``apart``.
+def _deal(keyed: DataFrame, parts: int) -> DataFrame:
+    """The ``keys`` of each ``doc_id``, packed by their leading bits: ``part``, 32 more bits
+    of each key, and the place of its text in ``ids``.  Keys that differ only in later bits
+    count as equal; that makes more candidates, never fewer."""
+    kind, width = keyed.schema["doc_id"].dataType, parts.bit_length() - 1
+    schema = T.StructType([T.StructField("part", T.LongType()), T.StructField("keys", T.BinaryType()), T.StructField("of", T.BinaryType()), T.StructField("ids", T.ArrayType(kind))])
+
+    def packed(pending: list[tuple]) -> Iterator[pa.RecordBatch]:
+        ids, before = pa.concat_arrays([i for _, i, _ in pending]), np.cumsum([0] + [len(i) for _, i, _ in pending])
+        keys, of = np.concatenate([k for k, _, _ in pending]), np.concatenate([o + n for (_, _, o), n in zip(pending, before, strict=False)])
+        order = np.argsort(keys)
+        keys, of = (keys >> np.uint64(32 - width))[order], of[order]
+        cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+        for part in np.flatnonzero(np.diff(cuts)):
+            here = slice(cuts[part], cuts[part + 1])
+            used, place = np.unique(of[here], return_inverse=True)
+            blobs = [keys[here].astype(np.uint32).tobytes(), place.astype(np.uint32 if len(used) > 65536 else np.uint16).tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([part]), *[pa.array([x], pa.binary()) for x in blobs], pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), ids.take(pa.array(used)))], schema.names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n = [], 0
+        for batch in batches:
+            lists = batch.column(1)
+            size = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            pending.append((lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), batch.column(0), np.repeat(np.arange(len(size)), size)))
+            n += len(pending[-1][0])
+            if n >= PENDING:
+                yield from packed(pending)
+                pending, n = [], 0
+        if n:
+            yield from packed(pending)
+
+    few_rows(keyed.sparkSession)
+    return keyed.select("doc_id", "keys").mapInArrow(run, schema)
+
+
+def _meet(keyed: DataFrame, parts: int, shared: bool) -> DataFrame:
+    """Which ``keys`` several texts have: ``doc_id`` and ``key`` of each of these, or, if not
+    ``shared``, how many keys (``own``) a text has alone, in several rows.
+
+    Every key travels once, packed with many others.  Where keys meet, one text is
+    remembered for each; further ones are passed on at once, so that a key of very many
+    texts takes no more room than any other."""
+    kind = keyed.schema["doc_id"].dataType
+    schema = T.StructType([T.StructField("doc_id", kind), T.StructField("key" if shared else "own", T.LongType())])
 
-    Those of ``a`` alone come first, as other members of ``b``'s bucket seldom
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, told, pending, n = np.zeros(0, np.uint64), pa.array([], arrow), np.zeros(0, bool), [], 0
+
+        def meet() -> Iterator[pa.RecordBatch]:
+            nonlocal keys, ids, told
+            every, of = np.concatenate([keys, *[k for k, _ in pending]]), pa.concat_arrays([ids, *[i for _, i in pending]])
+            order = np.argsort(every, kind="stable")
+            every = every[order]
+            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+            size = np.diff(np.append(starts, len(every)))
+            before = np.concatenate([told, np.zeros(len(every) - len(told), bool)])[order]
+            tell = np.flatnonzero(np.repeat(size > 1, size) & ~before) if shared else []
+            for i in range(0, len(tell), 50_000):
+                rows = tell[i : i + 50_000]
+                yield pa.RecordBatch.from_arrays([of.take(pa.array(order[rows])), pa.array(every[rows].view(np.int64))], schema.names)
+            keys, ids, told = every[starts], of.take(pa.array(order[starts])), before[starts] | (size > 1)
+
+        for batch in batches:
+            for part, blob, places, of in zip(*[batch.column(i) for i in range(4)], strict=True):
+                some = np.frombuffer(blob.as_buffer(), np.uint32).astype(np.uint64) + (np.uint64(part.as_py()) << np.uint64(32))
+                place = np.frombuffer(places.as_buffer(), np.uint32 if len(of.values) > 65536 else np.uint16)
+                pending.append((some, of.values.take(pa.array(place))))
+                n += len(some)
+                if n >= max(len(keys), PENDING // 4):
+                    yield from meet()
+                    pending, n = [], 0
+        if n:
+            yield from meet()
+        if not shared and len(keys):
+            alone = ids.filter(pa.array(~told)).value_counts()
+            yield pa.RecordBatch.from_arrays([alone.field(0), alone.field(1)], schema.names)
+
+    arrow = to_arrow_type(kind)
+    return _deal(keyed, parts).repartitionById(parts, F.col("part").cast("int")).mapInArrow(run, schema)
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+    """``pairs`` (``a``, ``b``, ``star``) with how ``popular`` ``a`` is, whether they are ``linked``,
+    the ``size`` of ``a``, the number ``n`` of elements in only one of the two, and the first
+    of these: ``apart``.
+
+    Those of ``a`` alone come first, as other members of ``b``'s group seldom
     have them.  Linked sets differ by a bounded number of elements, so if their
     differences from ``b`` overlap as they must, they do within that number plus
-    one in any common order.  ``COMMON`` more are returned, as so many may be put last."""
+    one in any common order.  Only pairs with a pivot (``star``) need ``apart``."""
     kind = pairs.schema["a"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, size, n, apart = [], [], [], []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+            for star, x, y in zip(*[batch.column(i) for i in (2, 4, 5)], strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                only = np.setxor1d(x, y, assume_unique=True)
+                only = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
                 union = (len(x) + len(y) + len(only)) // 2
                 linked.append(bands.whole * (union - len(only)) >= bands.least * union)
                 size.append(len(x))
                 n.append(len(only))
-                if differences:
-                    only = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
-                apart.append(only[: bands.differ(len(x) + len(x) * bands.whole // bands.least) + 1 + COMMON if differences else 0])
+                apart.append(only[: bands.most_apart(len(x)) + 1 if star.as_py() else 0])
             cuts = np.concatenate([[0], np.cumsum([len(d) for d in apart])])
             flat = np.concatenate(apart) if apart else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(size, pa.int64()), pa.array(n, pa.int64()), _packed(flat, cuts)], ["a", "b", "linked", "size", "n", "apart"])
+            made = [pa.array(linked, pa.bool_()), pa.array(size, pa.int64()), pa.array(n, pa.int64()), _packed(flat, cuts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *made], schema.names)
 
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_elements")) for c in ("a", "b"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_elements", "b_elements")
-    rest = [("linked", T.BooleanType()), ("size", T.LongType()), ("n", T.LongType()), ("apart", T.ArrayType(T.LongType()))]
+    left, right = (sets.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_elements"), F.col("popular").alias(f"{c}_popular")) for c in ("a", "b"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "star", F.col("a_popular").alias("popular"), "a_elements", "b_elements")
+    rest = [("star", T.BooleanType()), ("popular", T.LongType()), ("linked", T.BooleanType()), ("size", T.LongType()), ("n", T.LongType()), ("apart", T.ArrayType(T.LongType()))]
     schema = T.StructType([T.StructField(name, of) for name, of in [("a", kind), ("b", kind), *rest]])
     return joined.mapInArrow(run, schema)
 
 
-def _beside_pivot(stars: DataFrame, bands: Bands) -> DataFrame:
-    """Pairs of members of one pivot that may be linked though not both are linked to it.
-
-    Where the pivot itself is an edited copy, most members differ from it in the
-    same elements.  These come last in the order, so that members meet on rare ones."""
-    members = stars.groupBy("b").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("strange")).where("n > 1 and strange > 0").select("b")
-    counts = stars.select("b", F.explode("apart").alias("element")).groupBy("b", "element").agg(F.count("*").alias("n")).where("n > 2")
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "element"))).where(F.col("rank") <= COMMON)
-    common = ranked.groupBy("b").agg(F.collect_list("element").alias("common"))
-    enough = F.expr(f"int((size + size * {bands.whole} div {bands.least}) * {bands.whole - bands.least} div {bands.whole + bands.least} + 1)")
-    last = F.array_sort(F.array_intersect("apart", "common"))
-    apart = F.when(F.col("common").isNull(), F.col("apart")).otherwise(F.concat(F.array_except("apart", "common"), last))
-    rows = stars.join(members, "b").join(common, "b", "left").select("b", "a", "linked", "size", "n", F.posexplode(F.slice(apart, 1, enough)).alias("place", "element"))
-    other = rows.select("b", "element", *[F.col(c).alias(f"c_{c}") for c in ("a", "linked", "size", "n", "place")])
+def _next_pairs(known: DataFrame, bands: Bands) -> DataFrame:
+    """Pairs (``a``, ``b``, ``star``) of members that may be linked though not both are linked
+    to their pivot, from the comparisons so far; ``fresh`` are those of the last round."""
+    stars = known.where("star")
+    torn = stars.groupBy("b").agg(F.count("*").alias("members"), F.max("fresh").alias("fresh"), F.min("linked").alias("whole")).where("members > 1 and fresh and not whole").select("b")
+    rows = stars.join(torn, "b").select("b", "a", "popular", "size", "n", "linked", "fresh", F.posexplode("apart").alias("place", "element"))
+    # Half of an element's bits tell it from others well enough: a mix-up only makes a group larger.
+    rows = rows.withColumn("element", F.col("element").bitwiseAND(0xFFFFFFFF))
+    groups = rows.groupBy("b", "element").agg(
+        F.count("*").alias("members"), F.max("fresh").alias("fresh"), F.min("linked").alias("whole"), F.max(F.struct("popular", "a")).alias("top")
+    ).where("members > 1 and fresh and not whole").select("b", "element", "members", F.col("top.a").alias("pivot"))
+    grouped = rows.join(groups, ["b", "element"])
+    led = grouped.where((F.col("members") > SMALL) & (F.col("a") != F.col("pivot"))).select("a", F.col("pivot").alias("b"), F.lit(True).alias("star"))
+    few = grouped.where(F.col("members") <= SMALL).select("b", "element", "a", "size", "n", "linked", "place")
+    other = few.select("b", "element", *[F.col(c).alias(f"c_{c}") for c in ("a", "size", "n", "linked", "place")])
     # The overlap that two linked sets must have leaves few places for its first element.
     most = F.floor((F.col("size") + F.col("c_size")) * (bands.whole - bands.least) / (bands.whole + bands.least) + 1e-6)
     early = (2 * F.col("place") <= F.col("n") - F.col("c_n") + most) & (2 * F.col("c_place") <= F.col("c_n") - F.col("n") + most)
-    pairs = rows.join(other, ["b", "element"]).where(F.expr("a < c_a and not (linked and c_linked)") & early)
-    return pairs.select("a", F.col("c_a").alias("b")).distinct()
+    paired = few.join(other, ["b", "element"]).where(F.expr("a < c_a and not (linked and c_linked)") & early)
+    every = led.unionByName(paired.select("a", F.col("c_a").alias("b"), F.lit(False).alias("star")))
+    return every.groupBy("a", "b").agg(F.max("star").alias("star"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+    """Links (``a``, ``b``) that connect all linked members of the groups in ``pairs``
+    (member ``a``, pivot ``b``).
+
+    In each round the members of one pivot, where some are not linked to it, are grouped by
+    the elements in which they differ from it.  The member that shares most with others
+    leads such a group.  No pair is compared twice with the same pivot, and groups without new
+    members are done, so the rounds end."""
+    known, new = None, saved(_compare(pairs.withColumn("star", F.lit(True)), sets, bands))
+    while True:
+        fresh = new.withColumn("fresh", F.lit(True))
+        known = fresh if known is None else known.withColumn("fresh", F.lit(False)).unionByName(fresh)
+        if new.where("star").isEmpty():
+            return known.where("linked").select("a", "b")
+        compared = known.select("a", "b", F.col("star").alias("was_star"))
+        pairs = _next_pairs(known, bands).join(compared, ["a", "b"], "left").where("was_star is null or (star and not was_star)")
+        new = saved(_compare(pairs.select("a", "b", "star"), sets, bands))
+
+
+def _sifted(single: DataFrame, classes: DataFrame, size: int, bands: Bands, parts: int) -> DataFrame:
+    """``doc_id`` of the texts that may have links.  One with more n-grams of its own than two
+    linked texts may differ by has none; some of its n-grams, the same ones in every text,
+    are enough to show that."""
+
+    def some(texts: pa.Array) -> list:
+        value, first = shingle_sets(texts, size)
+        taken = bands.sampled(value)
+        return [_packed(value[taken], np.concatenate([[0], np.cumsum(taken)])[first])]
 
+    keys = [T.StructField("keys", T.ArrayType(T.LongType()))]
+    own = _meet(add_columns(single, ["doc_id"], keys, some), parts, shared=False).groupBy("doc_id").agg(F.sum("own").alias("own"))
+    bound = F.expr(f"(n + n * {bands.whole} div {bands.least}) * {bands.whole - bands.least} div {bands.whole + bands.least}")
+    named = classes.select(F.col("first_id").alias("doc_id"), "n")
+    return named.select("doc_id").join(own.join(named, "doc_id").where(F.col("own") > bound).select("doc_id"), "doc_id", "left_anti")
 
-def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 100) -> DataFrame:
+
+def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 100, sift: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     Texts are linked when their sets of ``size``-word n-grams (A-Z lower-cased)
     have a Jaccard similarity of ``least``/``whole`` or more; the component is
     the smallest id reachable.  Null and empty texts have no n-grams and no
     links.  Rows with the same id count as one document; those without id have
-    no component."""
-    words = docs.agg(F.max(F.length("text"))).first()[0] or 0
-    bands = Bands(least, whole, words // 2 + 2)
-    lists = T.ArrayType(T.LongType())
+    no component.  With ``sift``, texts that can't have links are told from the rest first;
+    that pays at low limits, where many texts look alike at first.  The result is the same."""
+    longest, total = docs.agg(F.max(F.length("text")), F.sum(F.octet_length("text"))).first()
+    bands = Bands(least, whole, (longest or 0) // 2 + 2)
+    parts = 1 << max(3, int((total or 0) / PART_BYTES).bit_length())
+    lists = [T.StructField("keys", T.ArrayType(T.LongType()))]
+
+    def digest(texts: pa.Array) -> list:
+        value, first = shingle_sets(texts, size)
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value ^ np.uint64(c)))]) for c in (0x51ED27, 0xA24BAED4)]
+        return [np.diff(first), *((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)]
+
+    signed = saved(add_columns(docs, ["doc_id"], [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")], digest))
+    usable = signed.where("n_shingles > 0 and doc_id is not null")
+    classes = saved(usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
+    copies = usable.join(classes, ["set_a", "set_b"]).where("doc_id != first_id").select("doc_id").distinct()
+    single = _by_id(docs.where("doc_id is not null").select("doc_id", "text"), copies, "left_anti")
 
     def sign(texts: pa.Array) -> list:
         value, first = shingle_sets(texts, size)
         text, key = bands.signatures(value, first)
         order = np.argsort(text, kind="stable")
-        cuts = np.searchsorted(text[order], np.arange(len(first)))
-        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value ^ np.uint64(c)))]) for c in (0x51ED27, 0xA24BAED4)]
-        return [np.diff(first), *((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums), _packed(key[order], cuts)]
+        return [_packed(key[order], np.searchsorted(text[order], np.arange(len(first))))]
 
-    fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
-    signed = saved(add_columns(docs, ["doc_id"], [*fields, T.StructField("keys", lists)], sign))
-    usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = saved(usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
-    copies = usable.join(classes, ["set_a", "set_b"]).where("doc_id != first_id").select("doc_id").distinct()
-    keys = _by_id(usable.select("doc_id", "keys"), copies, "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = saved(keys.join(crowded, "key"))
+    likely = _by_id(single, _sifted(single, classes, size, bands, parts), "left_semi") if sift else single
+    buckets = saved(_meet(add_columns(likely, ["doc_id"], lists, sign), parts, shared=True))
     # The pivot is the member that shares most with others: the original rather than an edited copy.
-    popular = buckets.groupBy("doc_id").agg(F.sum("n").alias("popular"))
+    popular = buckets.groupBy("doc_id").agg(F.count("*").alias("popular"))
     pivots = buckets.join(popular, "doc_id").groupBy("key").agg(F.max(F.struct("popular", "doc_id")).alias("top")).select("key", F.col("top.doc_id").alias("b"))
     stars = saved(buckets.join(pivots, "key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct())
 
@@ -203,14 +344,12 @@ def near_copies(docs: DataFrame, size: int = 3, least: int = 90, whole: int = 10
         value, first = shingle_sets(texts, size)
         return [pa.array([value[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
 
-    sets = saved(add_columns(taking, ["doc_id"], [T.StructField("elements", T.BinaryType())], elements))
-    compared = saved(_compare(stars, sets, bands, differences=True))
-    more = _compare(_beside_pivot(compared, bands), sets, bands, differences=False)
-    found = components(compared.where("linked").select("a", "b").union(more.where("linked").select("a", "b")))
+    sets = saved(add_columns(taking, ["doc_id"], [T.StructField("elements", T.BinaryType())], elements).join(popular, "doc_id"))
+    found = components(_links(stars, sets, bands))
 
     named = classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
-    out = signed.drop("keys").join(named, ["set_a", "set_b"], "left")
+    out = signed.join(named, ["set_a", "set_b"], "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id")).alias("component_id"))
 
 
@@ -223,7 +362,7 @@ def first_of_each(docs: DataFrame, size: int = 3, least: int = 90, whole: int =
     """The rows of ``docs`` with the smallest id of each component of near
     copies, linked as in ``near_copies``.  Of rows with the same id one stays;
     rows without id, text or words stay."""
-    found = saved(near_copies(docs, size, least, whole).where("doc_id is not null"))
+    found = saved(near_copies(docs, size, least, whole, sift=True).where("doc_id is not null"))
     later = found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     single = _by_id(docs, later.where("doc_id != first or n > 1").select("doc_id"), "left_anti")
     repeated = _by_id(docs, later.where("doc_id = first and n > 1").select("doc_id"), "left_semi").dropDuplicates(["doc_id"])
