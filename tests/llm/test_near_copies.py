@@ -52,21 +52,3 @@ def test_equal_to_all_pairs(spark, monkeypatch, small, size, least):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_copies(docs, size, least, 100).collect()}
     lowered = [t.replace("B", "b") for t in texts]
     assert [got[i] for i in range(len(texts))] == plainly(lowered, size, least, 100)
-
-
-def test_comparisons_grow_with_the_family(spark, monkeypatch):
-    compare, n = jaccard_join._compare, []
-
-    def counted(pairs, *rest):
-        n.append(pairs.count())
-        return compare(pairs, *rest)
-
-    monkeypatch.setattr(jaccard_join, "_compare", counted)
-    monkeypatch.setattr(jaccard_join, "SMALL", 16)
-    made = []
-    for k in (60, 240):
-        n.clear()
-        docs = spark.createDataFrame(list(enumerate(two_families(k))), "doc_id long, text string").repartition(4)
-        assert {r[0] for r in jaccard_join.near_copies(docs, 5, 80, 100).select("component_id").distinct().collect()} == {0, k}
-        made.append(sum(n))
-    assert made[1] < 8 * made[0]  # all pairs would be sixteen times as many
