@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverline.llm import jaccard_join
 
@@ -52,3 +53,12 @@ def test_equal_to_all_pairs(spark, monkeypatch, small, size, least):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_copies(docs, size, least, 100).collect()}
     lowered = [t.replace("B", "b") for t in texts]
     assert [got[i] for i in range(len(texts))] == plainly(lowered, size, least, 100)
+
+
+def test_texts_stay_where_they_are(spark):
+    """However many ids are looked for, only the bits that know them travel."""
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    found = jaccard_join._among(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
+    assert found.where("doc_id % 2 = 0").count() == 150_000
+    assert found.where("doc_id % 2 = 1").count() < 20_000
+    assert "hashpartitioning(doc_id" not in found._jdf.queryExecution().executedPlan().toString()
