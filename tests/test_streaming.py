@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from riverline.operators.series import greatest_so_far
 from riverline.settings import GAUGE
 from riverline.sources.sinks import decode_json
 from riverline.plans.delimited_feed import POINT_COLUMNS, POINT_SCHEMA
@@ -71,3 +72,12 @@ def test_a_repeated_batch_is_not_delivered_twice(spark, tmp_path):
     sent = feeds.delivered_points(spark, cfg, GAUGE)
     assert sorted(str(r["measurement"]) for r in sent.collect()) == ["1.0", "3.25", "nan"]
     assert sent.exceptAll(feeds.feed_points(spark, cfg.out_dir, GAUGE)).isEmpty()
+
+
+def test_progress_of_a_long_log_partition(spark):
+    """The greatest value so far carries over from block to block."""
+    values = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3]
+    df = spark.createDataFrame([("log", p, i, v + p) for p in (0, 1) for i, v in enumerate(values)], "topic string, partition int, offset long, v int")
+    for block in (1, 3, 100):
+        got = {(r["partition"], r["offset"]): r["most"] for r in greatest_so_far(df, "v", "most", block).collect()}
+        assert got == {(p, i): max(values[: i + 1]) + p for p in (0, 1) for i in range(len(values))}
