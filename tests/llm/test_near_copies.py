@@ -55,6 +55,22 @@ def test_equal_to_all_pairs(spark, monkeypatch, small, size, least):
     assert [got[i] for i in range(len(texts))] == plainly(lowered, size, least, 100)
 
 
+def test_only_look_alikes_are_compared(spark, monkeypatch):
+    """Texts of different families are not compared, however many families there are."""
+    rng, compared, compare = random.Random(3), [], jaccard_join._compare
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    texts = [t for _ in range(300) for t in family(rng, [f"w{rng.randrange(10**9)}" for _ in range(rng.randrange(100, 400))], 2, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = jaccard_join.near_copies(docs, 5, 80, 100)
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 600
+    assert sum(compared) == 300
+
+
 def test_texts_stay_where_they_are(spark):
     """However many ids are looked for, only the bits that know them travel."""
     docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
