@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riverline.session import materialize
 from riverline.sources.sinks import check_written, read_keyed, write_keyed
 
 
@@ -15,3 +16,9 @@ def test_lost_repeated_and_changed_rows_are_noticed(spark, tmp_path):
         with pytest.raises(ValueError):
             check_written(rows, wrong)
     assert check_written(rows.limit(0), back.limit(0)).count() == 0
+
+
+def test_intermediate_tables_are_compact(spark):
+    table = materialize(spark.range(3), "compact")
+    assert table.count() == 3
+    assert all(f.endswith(".zstd.parquet") for f in table.inputFiles())
