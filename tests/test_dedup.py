@@ -5,7 +5,7 @@ from datetime import timedelta
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from riverline.operators.dedup import dedup_first_arrival, dedup_time_window
+from riverline.operators.dedup import _slim_element, dedup_first_arrival, dedup_time_window
 from tests.conftest import utc
 
 T0 = utc(2026, 10, 12)
@@ -88,3 +88,12 @@ def test_first_arrival(spark):
     df = frame(spark, rows).withColumn("partition", F.lit(0))
     out = dedup_first_arrival(df, ["name", "rt"], ["ingest_ts", "partition", "offset"])
     assert sorted(r["offset"] for r in out.collect()) == [1, 7]
+
+
+def test_no_column_travels_twice(spark):
+    rows = [("a", 1, T0, None, 3, "late"), ("a", 1, T0 + timedelta(hours=1), 0, 4, "copy"), ("b", 2, T0, 0, 5, None)]
+    df = spark.createDataFrame(rows, f"{DDL}, note STRING")
+    sent = df.select(_slim_element(df, ["name", "rt"], "ingest_ts", ["partition", "offset"], None).alias("x")).select("x.*")
+    assert [c for c in sent.columns if not c.startswith("__")] == ["ingest_ts", "note"]
+    kept = dedup_time_window(df, ["name", "rt"], "ingest_ts", ["partition", "offset"])
+    assert kept.columns == df.columns and kept.exceptAll(df.where("offset != 4")).isEmpty() and kept.count() == 2
