@@ -59,7 +59,7 @@ def dedup_shared_feeds(spark: SparkSession, root: str) -> DataFrame:
 def points_both(spark: SparkSession, root: str, settings: FeedSettings = DEFAULT) -> DataFrame:
     """Deduplicated points of both feeds: ``feed, key, name, record_time,
     measurement, lon, lat, ingest_ts`` plus each feed's own columns."""
-    from riverline.session import materialize, work_path
+    from riverline.session import work_path
     from riverline.sources.sinks import read_keyed
 
     gp = gauge.run_feed(spark, root, work_path(spark, "gauge-feed"), settings)
@@ -114,13 +114,11 @@ def export_points_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Both feeds' points written to one folder in directories by feed and
     local reading date, then read back.  Partitions are overwritten, not
     appended to, when the export runs again (it runs twice here)."""
-    from riverline.session import materialize, work_path
+    from riverline.session import work_path
     from riverline.sources.sinks import check_written
 
     cols = ["feed", "day", "key", "name", "record_time", "measurement", "lon", "lat", "ingest_ts"]
-    points = materialize(all_feeds_points(spark, root), "export-input").withColumn(
-        "day", F.to_date("record_time")
-    )
+    points = all_feeds_points(spark, root).withColumn("day", F.to_date("record_time"))
     path = work_path(spark, "points-by-day")
     for _ in range(2):
         (
