@@ -19,13 +19,10 @@ from riverline.settings import DEFAULT, GAUGE, LEVEL, FeedSettings
 
 def _levels(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated points of both feeds as ``feed, station, record_time,
-    measurement, ingest_ts``."""
-    from riverline.session import materialize
-
-    pts = both_feeds.points_both(spark, root).select(
+    measurement, ingest_ts``, read from the feeds' points tables."""
+    return both_feeds.points_both(spark, root).select(
         "feed", F.col("key").alias("station"), "record_time", "measurement", "ingest_ts"
     )
-    return materialize(pts, "levels")
 
 
 def _earliest_per_time(levels: DataFrame) -> DataFrame:
