@@ -1,11 +1,14 @@
 """Strict parsing, exact instants, and expiry of the dedup memory, on hand-made rows."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from riverline.functions import jsonf
 from riverline.functions.text import parse_decimal
 from riverline.functions.times import parse_local_seconds, wall_clock
 from riverline.operators.dedup import dedup_time_window
+from riverline.operators.json_feed import parse_json_readings
 from riverline.sources.sinks import decode_json, encode_json
 from tests.conftest import utc
 
@@ -18,6 +21,20 @@ def test_nothing_may_follow_a_value(spark):
     assert lines.select(parse_decimal(F.col("n")), parse_local_seconds(F.col("t"))).first()[1] is None
 
 
+def test_flat_and_nested_values(spark):
+    texts = ['{"a":1}', '{"a":{"b":1}}', '{"a":"}', '{"a":"}"}', '{"a":"x}', '"}', "[1]", "{}", "}", "", None, '{"a":1},{"b":2}', ' {"a":1}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert sorted(r[0] for r in df.where(jsonf.parse(F.col("t")).isNotNull()).select("i").collect()) == [0, 1, 3, 6, 7, 12]
+
+
+def test_a_reading_is_looked_up_once(spark):
+    element = '{"timestamp":"2026-10-12T01:02:03+02:00","value":1.5}'
+    read = parse_json_readings(spark.createDataFrame([(element,), ('"timestamp"',)], "element string"))
+    assert [tuple(r)[1:] for r in read.collect()] == [(True, datetime(2026, 10, 12, 1, 2, 3), 1.5), (False, None, None)]
+    plan = read._jdf.queryExecution().analyzed().toString()
+    assert plan.count("$.timestamp") == 2  # its type and its text
+
+
 def test_wall_clock_in_any_session_zone(spark):
     df = spark.createDataFrame([(utc(2026, 10, 25, 0, 59, 59, 123456),)], "t timestamp")
     try:
