@@ -71,6 +71,33 @@ def test_only_look_alikes_are_compared(spark, monkeypatch):
     assert sum(compared) == 300
 
 
+def test_a_text_has_one_count_of_its_own_ngrams(spark):
+    """However many tasks the n-grams meet in."""
+    rows = [(i, [j << 48 for j in range(i * 40, i * 40 + 41)]) for i in range(50)]
+    keyed = spark.createDataFrame(rows, "doc_id long, keys array<long>").repartition(3)
+    for parts in (32, 128):
+        own = jaccard_join._meet(keyed, parts, shared=False).collect()
+        assert sorted(map(tuple, own)) == [(i, 40 if i in (0, 49) else 39) for i in range(50)]
+
+
+def test_a_large_group_is_compared_once(spark, monkeypatch):
+    """Members that have much in common are not compared with one pivot after the other."""
+    rng, compared, compare = random.Random(5), [], jaccard_join._compare
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    monkeypatch.setattr(jaccard_join, "SMALL", 20)
+    base = [f"w{rng.randrange(10**9)}" for _ in range(200)]
+    texts = [t for edits in (2, 3, 7) for t in family(rng, base, 60, edits)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_copies(docs, 3, 90, 100).collect()}
+    assert [got[i] for i in range(len(texts))] == plainly(texts, 3, 90, 100)
+    assert len(compared) == 2
+
+
 def test_texts_stay_where_they_are(spark):
     """However many ids are looked for, only the bits that know them travel."""
     docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
